@@ -152,8 +152,10 @@ def access_audit_job(spark: SparkSession, data_dir: str, as_of: str | None = Non
 def audit_events_clean_job(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Write the flattened log as ``silver.audit_events_clean`` partitioned by ``event_date``."""
     lake = lakehouse or Lakehouse.for_run(spark, "audit_events_clean")
-    full = lake.replace(audit_events_clean(_log(spark, data_dir)), "silver", "audit_events_clean",
-                        partition_by=["event_date"])
+    # Rebalance clusters rows by day into evenly sized tasks, so each day gets few files and a
+    # busy day is split instead of landing on one task.
+    clean = audit_events_clean(_log(spark, data_dir)).hint("rebalance", "event_date")
+    full = lake.replace(clean, "silver", "audit_events_clean", partition_by=["event_date"])
     return spark.table(full).select(
         "event_id", "event_time", "event_date", "service_name", "action_name", "user_email",
         "table_accessed", "operation", "workspace_id", "response_status")

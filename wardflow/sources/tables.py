@@ -36,6 +36,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self._made: dict[str, str] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str, prefix: str = "") -> Lakehouse:
@@ -72,9 +73,12 @@ class Lakehouse:
     # -- writes --------------------------------------------------------------------------
     def replace(self, df: DataFrame, tier: str, name: str, allow_schema_change: bool = True,
                 comment: str | None = None, properties: dict | None = None,
-                partition_by: list[str] | None = None) -> str:
+                partition_by: list[str] | None = None, drop_previous: bool = False) -> str:
         """Replace all rows of ``tier.name`` with ``df``.
 
+        ``drop_previous`` removes the version this object wrote on its previous call, once the new
+        one is in place (for tables rewritten over and over, such as streaming aggregates).
+
         With ``allow_schema_change=False`` a schema different from the existing table's is refused
         before anything is written.
         """
@@ -85,19 +89,35 @@ class Lakehouse:
                 raise SchemaChangeError(
                     f"{full}: schema {df.schema.simpleString()} differs from {current.simpleString()}")
         location = self._new_version(tier, name)
-        writer = df.write.mode("errorifexists")
+        staging = f"{self.database(tier)}.__staging_{name}_{uuid.uuid4().hex[:8]}"
+        writer = df.write.format("parquet").option("path", location)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:
-            writer.parquet(location)
+            writer.saveAsTable(staging)
         except Exception:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
             fs.delete(self.spark, location)
             raise
-        self._point(full, location, comment=comment, properties=properties)
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {_quote(full)}")
+        self._swap(staging, full, comment, properties)
+        previous = self._made.get(full)
+        self._made[full] = location
+        if drop_previous and previous:
+            # Only a version this object wrote itself is removed.
+            fs.delete(self.spark, previous)
         return full
 
+    def _swap(self, staging: str, full: str, comment: str | None, properties: dict | None) -> None:
+        """Point ``full`` at the staging table's files (catalog-only; both are external tables)."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
+        self.spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(full)}")
+        if comment:
+            text = comment.replace("'", "\\'")
+            self.spark.sql(f"COMMENT ON TABLE {_quote(full)} IS '{text}'")
+        if properties:
+            props = ", ".join(f"'{k}'='{v}'" for k, v in properties.items())
+            self.spark.sql(f"ALTER TABLE {_quote(full)} SET TBLPROPERTIES ({props})")
+
     def insert_typed(self, df: DataFrame, tier: str, name: str, ddl: str) -> str:
         """Create or replace ``tier.name`` with the declared columns, then insert ``df`` by position.
 
@@ -107,16 +127,15 @@ class Lakehouse:
         """
         full = self.table_name(tier, name)
         location = self._new_version(tier, name)
-        staging = f"{self.database(tier)}.`__staging_{name}_{uuid.uuid4().hex[:8]}`"
-        self.spark.sql(f"CREATE TABLE {staging} ({ddl}) USING parquet LOCATION '{location}'")
+        staging = f"{self.database(tier)}.__staging_{name}_{uuid.uuid4().hex[:8]}"
+        self.spark.sql(f"CREATE TABLE {_quote(staging)} ({ddl}) USING parquet LOCATION '{location}'")
         try:
-            df.write.insertInto(staging.replace("`", ""), overwrite=True)
+            df.write.insertInto(staging, overwrite=True)
         except Exception:
-            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(staging)}")
             fs.delete(self.spark, location)
             raise
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        self._point(full, location, ddl=ddl)
+        self._swap(staging, full, None, None)
         return full
 
     def create_managed(self, df: DataFrame, tier: str, name: str, ddl: str | None = None) -> str:
