@@ -42,7 +42,8 @@ def month_start(date: str | Column) -> Column:
 
 def canonical_department(raw: str | Column = "department") -> Column:
     """The department a raw spelling names, ignoring case and outer white space; NULL if none."""
-    folded = F.lower(F.trim(_col(raw)))
+    # Outer white space of any kind (spaces, tabs, line breaks, Unicode spaces) is ignored.
+    folded = F.lower(F.regexp_replace(_col(raw), r"(?U)^\s+|\s+$", ""))
     expr = F.lit(None).cast("string")
     for name in reversed(DEPARTMENTS):
         expr = F.when(folded == F.lit(name.lower()), F.lit(name)).otherwise(expr)

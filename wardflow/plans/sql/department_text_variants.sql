@@ -1,5 +1,5 @@
 SELECT department AS raw_department,
-       CASE lower(trim(department)) WHEN 'cardiology' THEN 'Cardiology' WHEN 'neurology' THEN 'Neurology'
+       CASE lower(regexp_replace(department, '^\s+|\s+$', '', 'g')) WHEN 'cardiology' THEN 'Cardiology' WHEN 'neurology' THEN 'Neurology'
             WHEN 'orthopedics' THEN 'Orthopedics' WHEN 'pediatrics' THEN 'Pediatrics'
             WHEN 'oncology' THEN 'Oncology' WHEN 'emergency' THEN 'Emergency' END AS canonical_department,
        count(*) AS rows

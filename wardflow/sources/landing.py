@@ -5,7 +5,8 @@ rows through one task (``coalesce(1)``) and then moves that file into place; use
 extracts that one task can hold.
 
 The options keep a round trip exact: text keeps its outer spaces, NULL is an empty field and an
-empty string is a quoted ``""``, dates are ``yyyy-MM-dd`` and timestamps keep microseconds.
+empty string is a quoted ``""`` (Spark's default), dates are ``yyyy-MM-dd`` and timestamps keep
+microseconds.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "escape": '"',
 }
 
+# Reading: an unquoted empty field is NULL, while a quoted "" stays an empty string. Spark turns
+# every field equal to ``nullValue`` into NULL, so reading uses a marker no real field holds
+# and lets the parser map unquoted empty fields to it.
+NULL_MARKER = "\u0000"
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, nullValue=NULL_MARKER, emptyValue="")
+
 JSON_OPTIONS = {
     "dateFormat": DATE_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -73,7 +79,7 @@ def export_json(df: DataFrame, folder: str, filename: str | None = None) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by ``export_csv`` with the given column types."""
-    return spark.read.format("csv").options(**CSV_OPTIONS).schema(schema).load(path)
+    return spark.read.format("csv").options(**CSV_READ_OPTIONS).schema(schema).load(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
