@@ -9,8 +9,9 @@ from wardflow.functions.clinical import (
     risk_level,
 )
 from wardflow.functions.money import money, money_sum
+from wardflow.functions.sketch import approx_distinct
 
 __all__ = [
-    "canonical_department", "is_table_read", "length_of_stay", "money", "money_sum",
+    "approx_distinct", "canonical_department", "is_table_read", "length_of_stay", "money", "money_sum",
     "month_start", "parse_pressure", "request_param", "risk_level", "table_accessed", "user_email",
 ]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions import is_table_read, request_param, table_accessed, user_email
+from wardflow.functions import approx_distinct, is_table_read, request_param, table_accessed, user_email
 from wardflow.operators.dedup import any_per_key
 from wardflow.operators.sequence import Scan, keyed_scan, minute_of
 from wardflow.settings import resolve_as_of
@@ -81,10 +81,10 @@ def audit_action_counts_daily(log: DataFrame) -> DataFrame:
                  F.count_distinct(user_email()).alias("users")))
 
 
-def approx_audit_distinct_users(log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users (HyperLogLog++) per day and service; copies never add users."""
+def approx_audit_distinct_users(log: DataFrame) -> DataFrame:
+    """Approximate distinct users (HLL sketch) per day and service; copies never add users."""
     return (log.groupBy("event_date", "service_name")
-            .agg(F.approx_count_distinct(user_email(), rsd).alias("approx_users")))
+            .agg(approx_distinct(user_email()).alias("approx_users")))
 
 
 def audit_denied_access(log: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ first collapses it to one row with map-side combining, so the join stays balance
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,7 +167,8 @@ def patient_metrics_tables_job(spark: SparkSession, data_dir: str, as_of: str |
                                lakehouse: Lakehouse | None = None) -> DataFrame:
     """Fill ``patient_metrics_managed`` (managed) and ``patient_metrics_external`` (external, at
     ``external_location``) with the same rows, and return the external table read back."""
-    lake = lakehouse or Lakehouse.for_run(spark, "patient_metrics")
+    # A managed table's files go when it is dropped, so each run gets databases of its own.
+    lake = lakehouse or Lakehouse.for_run(spark, "patient_metrics", prefix=f"metrics_{uuid.uuid4().hex[:8]}_")
     location = external_location or f"{lake.root}/external/patient_metrics"
     df = patient_metrics(_silver(spark, data_dir, as_of))
     lake.create_managed(df, "gold", "patient_metrics_managed", ddl=PATIENT_METRICS_DDL)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import money_sum, month_start
+from wardflow.functions import approx_distinct, money_sum, month_start
 from wardflow.operators.quantiles import nearest_rank_percentiles
 from wardflow.plans.silver import clean_admissions, clean_billing, clean_procedures
 from wardflow.settings import resolve_as_of
@@ -41,11 +41,11 @@ def approx_los_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("__q")[1].cast("int").alias("approx_p90")))
 
 
-def approx_daily_unique_patients(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Admissions and approximate distinct patients (HyperLogLog++) per department and day."""
+def approx_daily_unique_patients(silver: DataFrame) -> DataFrame:
+    """Admissions and approximate distinct patients (HLL sketch) per department and day."""
     return (silver.groupBy("department", "admission_date")
             .agg(F.count(F.lit(1)).alias("admissions"),
-                 F.approx_count_distinct("patient_id", rsd).alias("approx_patients")))
+                 approx_distinct("patient_id").alias("approx_patients")))
 
 
 def department_occupancy_daily(silver: DataFrame, as_of: str, start: str = CENSUS_START) -> DataFrame:

@@ -29,6 +29,37 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def table_location(spark: SparkSession, full: str) -> str | None:
+    """The folder a catalog table reads, or None when the table does not exist."""
+    if not spark.catalog.tableExists(full):
+        return None
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(full)}").collect():
+        if r[0] == "Location":
+            return r[1]
+    return None
+
+
+def _same_folder(a: str, b: str) -> bool:
+    def norm(p):
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return p.rstrip("/")
+    return norm(a) == norm(b)
+
+
+def claim_table(spark: SparkSession, full: str, location: str) -> bool:
+    """True when ``full`` already is the table over ``location``. A catalog entry of the same name
+    over another folder (left by an earlier run) is dropped; its files are not touched."""
+    current = table_location(spark, full)
+    if current is None:
+        return False
+    if _same_folder(current, location):
+        return True
+    spark.sql(f"DROP TABLE {_quote(full)}")
+    return False
+
+
 class Lakehouse:
     """Databases (one per tier) and versioned table folders under one root folder."""
 
