@@ -21,7 +21,8 @@ Scan kinds (``Scan.kind``):
 * ``max_before`` max of non-NULL ``expr`` over the key's earlier rows (NULL if none)
 * ``sum_upto``   sum of ``expr`` over the key's rows up to and including this one (NULLs count 0)
 
-Keys must be non-NULL, and ``order`` should be a total order within a key.
+Keys, order columns and buckets must be non-NULL (callers filter such rows first), and ``order``
+should be a total order within a key.
 """
 
 from __future__ import annotations
@@ -57,15 +58,18 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets
     group = keys + bnames
 
     staged = df.withColumns({**dict(zip(bnames, buckets)), **{vnames[s.name]: s.expr for s in scans}})
+    # Keys and buckets are non-NULL by contract; stating it here gives both branches below the
+    # same filters, so Spark computes and shuffles the input once and reuses that exchange.
+    not_null = F.lit(True)
+    for c in group:
+        not_null = not_null & F.col(c).isNotNull()
+    staged = staged.filter(not_null)
     order_cols = [F.col(c).asc() for c in order]
     w = Window.partitionBy(*group).orderBy(*order_cols)
     w_before = w.rowsBetween(Window.unboundedPreceding, -1)
     w_upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(*group)
 
     local = {"__rn": F.row_number().over(w)}
-    if "next" in kinds:
-        local["__n"] = F.count(F.lit(1)).over(w_all)
     for s in scans:
         v = F.col(vnames[s.name])
         if s.kind == "prev":
@@ -78,19 +82,21 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets
             local[f"__l_{s.name}"] = F.coalesce(F.sum(v).over(w_upto), F.lit(0))
     scanned = staged.withColumns(local)
 
-    # One summary row per (key, bucket); grouped on the window's own partitioning, so no shuffle.
-    order_struct = F.struct(*[F.col(c) for c in order])
-    summary_aggs = []
+    # One summary row per (key, bucket), read off the window's output at the group's first or last
+    # row. Grouping on the window's own partitioning needs no shuffle, and because the summary uses
+    # window columns, both branches share one scan and one exchange of the input.
+    rn = F.col("__rn")
+    summary_aggs = [F.max(rn).alias("__rows")]
     for s in scans:
-        v = F.col(vnames[s.name])
+        v, lv = F.col(vnames[s.name]), F.col(f"__l_{s.name}")
         if s.kind == "prev":
-            summary_aggs.append(F.max_by(v, order_struct).alias(f"__s_{s.name}"))
+            summary_aggs.append(F.max_by(v, rn).alias(f"__s_{s.name}"))
         elif s.kind == "next":
-            summary_aggs.append(F.min_by(v, order_struct).alias(f"__s_{s.name}"))
+            summary_aggs.append(F.min_by(v, rn).alias(f"__s_{s.name}"))
         elif s.kind == "max_before":
-            summary_aggs.append(F.max(v).alias(f"__s_{s.name}"))
+            summary_aggs.append(F.max_by(F.greatest(lv, v), rn).alias(f"__s_{s.name}"))
         else:
-            summary_aggs.append(F.coalesce(F.sum(v), F.lit(0)).alias(f"__s_{s.name}"))
+            summary_aggs.append(F.max_by(lv, rn).alias(f"__s_{s.name}"))
     summary = scanned.groupBy(*group).agg(*summary_aggs)
 
     wk = Window.partitionBy(*keys).orderBy(*[F.col(b).asc() for b in bnames])
@@ -106,7 +112,7 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets
         else:
             carries[f"__c_{s.name}"] = F.coalesce(
                 F.sum(sv).over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    carry = summary.select(*group, *[v.alias(k) for k, v in carries.items()])
+    carry = summary.select(*group, "__rows", *[v.alias(k) for k, v in carries.items()])
 
     joined = scanned.join(carry, on=group, how="inner")
     out = {}
@@ -115,13 +121,13 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets
         if s.kind == "prev":
             out[s.name] = F.when(F.col("__rn") == 1, cv).otherwise(lv)
         elif s.kind == "next":
-            out[s.name] = F.when(F.col("__rn") == F.col("__n"), cv).otherwise(lv)
+            out[s.name] = F.when(F.col("__rn") == F.col("__rows"), cv).otherwise(lv)
         elif s.kind == "max_before":
             out[s.name] = F.greatest(lv, cv)
         else:
             out[s.name] = lv + cv
     result = joined.withColumns(out)
-    drop = (bnames + list(vnames.values()) + ["__rn", "__n"]
+    drop = (bnames + list(vnames.values()) + ["__rn", "__rows"]
             + [f"__l_{s.name}" for s in scans] + [f"__c_{s.name}" for s in scans])
     return result.drop(*[c for c in drop if c in result.columns])
 
