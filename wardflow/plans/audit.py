@@ -152,9 +152,11 @@ def access_audit_job(spark: SparkSession, data_dir: str, as_of: str | None = Non
 def audit_events_clean_job(spark: SparkSession, data_dir: str, lakehouse: Lakehouse | None = None) -> DataFrame:
     """Write the flattened log as ``silver.audit_events_clean`` partitioned by ``event_date``."""
     lake = lakehouse or Lakehouse.for_run(spark, "audit_events_clean")
-    # Rebalance clusters rows by day into evenly sized tasks, so each day gets few files and a
-    # busy day is split instead of landing on one task.
-    clean = audit_events_clean(_log(spark, data_dir)).hint("rebalance", "event_date")
+    # Range partitioning on (day, event id) gives each task a contiguous run of days, so every
+    # day is written by few tasks (few files), while a very busy day is split by event id
+    # instead of landing on a single task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = audit_events_clean(_log(spark, data_dir)).repartitionByRange(parts, "event_date", "event_id")
     full = lake.replace(clean, "silver", "audit_events_clean", partition_by=["event_date"])
     return spark.table(full).select(
         "event_id", "event_time", "event_date", "service_name", "action_name", "user_email",
