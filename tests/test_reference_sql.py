@@ -21,7 +21,8 @@ JOBS = {
     "patients_without_admissions": patients.patients_without_admissions_job,
     "admission_frequency_histogram": patients.admission_frequency_histogram_job,
     "undischarged_admissions": patients.undischarged_admissions_job, "readmissions_30d": patients.readmissions_30d_job,
-    "care_episodes": patients.care_episodes_job, "vitals_pressure_readings": patients.vitals_pressure_readings_job,
+    "care_episodes": patients.care_episodes_job,
+    "readmission_rates_monthly": patients.readmission_rates_monthly_job, "vitals_pressure_readings": patients.vitals_pressure_readings_job,
     "risk_level_changes": patients.risk_level_changes_job, "patient_360": patients.patient_360_job,
     "los_percentiles": operations.los_percentiles_job,
     "department_occupancy_daily": operations.department_occupancy_daily_job,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import money_sum, parse_pressure, risk_level
+from wardflow.functions import canonical_department, money_sum, month_start, parse_pressure, risk_level
 from wardflow.operators.sequence import Scan, day_and_id_block, keyed_scan
 from wardflow.plans.silver import (
     VITALS_COLUMNS,
@@ -123,17 +123,32 @@ def readmissions_30d(silver: DataFrame, window_days: int = 30) -> DataFrame:
     per-patient order is computed with the bucketed keyed scan, so the placeholder patient's
     admissions are spread over many tasks.
     """
+    return (_flag_readmissions(silver, window_days)
+            .select("admission_id", "patient_id", "prev_admission_id", "days_since_discharge", "is_readmission"))
+
+
+def _flag_readmissions(silver: DataFrame, window_days: int) -> DataFrame:
     scanned = keyed_scan(
-        silver.select("admission_id", "patient_id", "admission_date", "discharge_date"),
+        silver.select("admission_id", "patient_id", "department", "admission_date", "discharge_date"),
         keys=["patient_id"], order=["admission_date", "admission_id"],
         buckets=day_and_id_block("admission_date", "admission_id"),
         scans=[Scan("prev", "prev_admission_id", F.col("admission_id")),
                Scan("prev", "prev_discharge_date", F.col("discharge_date"))])
     days = F.datediff(F.col("admission_date"), F.col("prev_discharge_date"))
-    return scanned.select(
-        "admission_id", "patient_id", "prev_admission_id",
-        days.alias("days_since_discharge"),
-        F.coalesce(days.between(0, window_days), F.lit(False)).alias("is_readmission"))
+    return scanned.withColumns({
+        "days_since_discharge": days,
+        "is_readmission": F.coalesce(days.between(0, window_days), F.lit(False))})
+
+
+def readmission_rates_monthly(silver: DataFrame, window_days: int = 30) -> DataFrame:
+    """Per canonical department and admission month: admissions, readmissions within
+    ``window_days`` of the patient's previous discharge, and their share."""
+    flagged = _flag_readmissions(silver, window_days)
+    return (flagged.groupBy(canonical_department("department").alias("department"),
+                            month_start("admission_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("admissions"),
+                 F.count(F.when(F.col("is_readmission"), 1)).alias("readmissions"))
+            .withColumn("readmission_rate", (F.col("readmissions") / F.col("admissions")).cast("double")))
 
 
 def care_episodes(silver: DataFrame, gap_days: int = 1) -> DataFrame:
@@ -270,6 +285,10 @@ def readmissions_30d_job(spark: SparkSession, data_dir: str, as_of: str | None =
     return readmissions_30d(_silver(spark, data_dir, as_of))
 
 
+def readmission_rates_monthly_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return readmission_rates_monthly(_silver(spark, data_dir, as_of))
+
+
 def care_episodes_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     return care_episodes(_silver(spark, data_dir, as_of))
 
