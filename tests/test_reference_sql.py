@@ -12,6 +12,7 @@ JOBS = {
     "silver_admissions": silver.silver_admissions_job, "silver_vitals": silver.silver_vitals_job,
     "silver_billing": silver.silver_billing_job, "silver_procedures": silver.silver_procedures_job,
     "dedup_vitals_latest": silver.dedup_vitals_latest_job, "department_metrics": gold.department_metrics_job,
+    "department_metrics_canonical": gold.department_metrics_canonical_job,
     "daily_revenue": gold.daily_revenue_job, "patient_summary": gold.patient_summary_job,
     "patient_summary_current": gold.patient_summary_current_job, "patient_metrics_table": gold.patient_metrics_tables_job,
     "risk_level_summary": patients.risk_level_summary_job, "top_patients_by_charges": patients.top_patients_by_charges_job,

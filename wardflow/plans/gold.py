@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions import money_sum
+from wardflow.functions import canonical_department, money_sum
 from wardflow.plans.silver import VITALS_COLUMNS, clean_admissions, current_vitals, with_risk_level
 from wardflow.schemas import DAILY_REVENUE_DDL, PATIENT_METRICS_DDL
 from wardflow.settings import resolve_as_of
@@ -47,6 +47,12 @@ def department_metrics(silver: DataFrame) -> DataFrame:
     )
 
 
+def department_metrics_canonical(silver: DataFrame) -> DataFrame:
+    """The monthly department metrics with raw spellings merged to their canonical department
+    (spellings naming no department join the NULL department)."""
+    return department_metrics(silver.withColumn("department", canonical_department("department")))
+
+
 def round_half_up_mean(total: str, count: str, scale: int = 2):
     """Exact mean of integers rounded half-up (away from zero) to ``scale`` decimals, as a decimal."""
     factor = 10 ** scale
@@ -135,6 +141,10 @@ def department_metrics_job(spark: SparkSession, data_dir: str, as_of: str | None
     return spark.table(lake.replace(df, "silver", "department_metrics"))
 
 
+def department_metrics_canonical_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
+    return department_metrics_canonical(_silver(spark, data_dir, as_of))
+
+
 def daily_revenue_job(spark: SparkSession, data_dir: str, as_of: str | None = None,
                       lakehouse: Lakehouse | None = None) -> DataFrame:
     """Create or replace the typed ``gold.daily_revenue``; a value that overflows its type fails."""
