@@ -13,6 +13,8 @@ resumed by applying its delivery again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ from wardflow.operators.quality import passes_all
 from wardflow.operators.sequence import Scan, keyed_scan
 from wardflow.plans.data_quality import utc_date
 from wardflow.plans.silver import ADMISSION_COLUMNS, VITALS_COLUMNS, admission_rules
-from wardflow.session import checkpoint_root
 from wardflow.settings import resolve_as_of
 from wardflow.sources import fs
 from wardflow.sources.raw import read_raw
@@ -40,7 +41,6 @@ class BucketedTable:
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-        checkpoint_root(spark)
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.path)
@@ -56,11 +56,16 @@ class BucketedTable:
     def replace_buckets(self, df: DataFrame) -> None:
         """Write ``df`` (with its ``bucket`` column), replacing only the buckets it contains.
 
-        The merged rows are checkpointed first, so the write does not read the folder it replaces.
+        The merged rows are first written to a staging folder (Parquet, made and removed by this
+        call), so the overwrite never reads the folder it replaces and cuts the lineage.
         """
-        staged = df.checkpoint(eager=True)
-        (staged.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        staging = f"{self.path}/_merge-{uuid.uuid4().hex[:12]}"
+        df.repartition("bucket").write.mode("errorifexists").parquet(staging)
+        try:
+            (self.spark.read.parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+        finally:
+            fs.delete(self.spark, staging)
 
 
 class AdmissionsUpsert:
