@@ -47,3 +47,26 @@ def test_keyed_scan_keeps_every_row(spark):
     df = spark.createDataFrame([(1, 1, 1), (1, 1, 2), (2, 5, 3)], "k long, day int, id long")
     out = keyed_scan(df, ["k"], ["day", "id"], [F.col("day")], [Scan("prev", "p", F.col("id"))])
     assert sorted((r["id"], r["p"]) for r in out.collect()) == [(1, None), (2, 1), (3, None)]
+
+
+def test_gap_sessions_match_brute_force(spark):
+    from wardflow.operators.sequence import gap_sessions
+
+    rng = random.Random(11)
+    rows = []
+    for rid in range(1, 500):
+        key = 1 if rng.random() < 0.5 else rng.randint(2, 15)  # key 1 is hot
+        rows.append((key, rng.randint(0, 400), rid))
+    df = spark.createDataFrame(rows, "k long, t long, id long")
+    expected = {}
+    for key in {r[0] for r in rows}:
+        items = sorted((r for r in rows if r[0] == key), key=lambda r: (r[1], r[2]))
+        n, prev = 0, None
+        for _, t, rid in items:
+            if prev is None or t > prev + 10:
+                n += 1
+            expected[rid] = n
+            prev = t
+    for width in (1, 7, 1000):
+        out = gap_sessions(df, ["k"], ["t", "id"], [F.floor(F.col("t") / width)], "t", F.lit(10))
+        assert {r["id"]: r["session_no"] for r in out.collect()} == expected

@@ -143,3 +143,45 @@ def day_and_id_block(date_col: str, id_col: str, block: int = 1 << 16) -> list[C
 def minute_of(ts_col: str) -> list[Column]:
     """Buckets for an order starting with a timestamp: the minute it falls in."""
     return [F.date_trunc("minute", F.col(ts_col))]
+
+
+def gap_sessions(df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: Sequence[Column],
+                 time_col: str, gap: Column, name: str = "session_no") -> DataFrame:
+    """Number each key's rows into sessions: a row opens a new session when it is the key's first
+    or comes more than ``gap`` (an interval) after the previous row. One bucketed pass.
+
+    Within a bucket the starts of all rows but the first are known locally. The first row of each
+    bucket is settled in the per-key summary, from the last time of the previous bucket, and the
+    running count of starts is carried over the buckets there as well.
+    """
+    keys = list(keys)
+    bnames = [f"__b{i}" for i in range(len(buckets))]
+    group = keys + bnames
+    staged = df.withColumns(dict(zip(bnames, buckets)))
+    not_null = F.lit(True)
+    for c in group:
+        not_null = not_null & F.col(c).isNotNull()
+    staged = staged.filter(not_null)
+
+    t = F.col(time_col)
+    w = Window.partitionBy(*group).orderBy(*[F.col(c).asc() for c in order])
+    prev = F.lag(t).over(w)
+    local_start = F.when(prev.isNotNull() & (t > prev + gap), 1).otherwise(0)
+    scanned = (staged.withColumn("__rn", F.row_number().over(w))
+               .withColumn("__start", local_start)
+               .withColumn("__cum", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+
+    rn = F.col("__rn")
+    summary = scanned.groupBy(*group).agg(
+        F.min_by(t, rn).alias("__first"), F.max_by(t, rn).alias("__last"), F.max_by("__cum", rn).alias("__local"))
+    wk = Window.partitionBy(*keys).orderBy(*[F.col(b).asc() for b in bnames])
+    prev_last = F.lag("__last").over(wk)
+    opened = summary.withColumn(
+        "__first_start", F.when(prev_last.isNull() | (F.col("__first") > prev_last + gap), 1).otherwise(0))
+    carry = (opened.withColumn("__total", F.col("__local") + F.col("__first_start"))
+             .withColumn("__carry", F.coalesce(
+                 F.sum("__total").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .select(*group, "__first_start", "__carry"))
+    joined = scanned.join(carry, on=group, how="inner")
+    return (joined.withColumn(name, F.col("__carry") + F.col("__first_start") + F.col("__cum"))
+            .drop(*bnames, "__rn", "__start", "__cum", "__first_start", "__carry"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import approx_distinct, is_table_read, request_param, table_accessed, user_email
 from wardflow.operators.dedup import any_per_key
-from wardflow.operators.sequence import Scan, keyed_scan, minute_of
+from wardflow.operators.sequence import gap_sessions, minute_of
 from wardflow.settings import resolve_as_of
 from wardflow.sources.raw import read_raw
 from wardflow.sources.tables import Lakehouse
@@ -113,23 +113,15 @@ def audit_user_table_first_last(log: DataFrame) -> DataFrame:
 def audit_user_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Each user's events grouped into sessions; more than ``gap_minutes`` of silence starts a new one.
 
-    The previous event per user comes from the bucketed keyed scan (minute buckets), and the
-    session number is a running count of session starts, so a very busy account is spread over
-    many tasks instead of one.
+    Sessions are numbered in one bucketed pass (minute buckets, see ``gap_sessions``), so a very
+    busy account is spread over many tasks instead of one.
     """
     events = (unique_events(log)
               .select("event_id", "event_time", "action_name", user_email().alias("user_email"),
                       table_accessed().alias("table_accessed"))
               .filter(F.col("user_email").isNotNull()))
-    order = ["event_time", "event_id"]
-    buckets = minute_of("event_time")
-    with_prev = keyed_scan(events, ["user_email"], order, buckets,
-                           [Scan("prev", "__prev_time", F.col("event_time"))])
-    gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    starts = with_prev.withColumn(
-        "__starts", (F.col("__prev_time").isNull() | (F.col("event_time") > F.col("__prev_time") + gap)).cast("int"))
-    numbered = keyed_scan(starts, ["user_email"], order, buckets,
-                          [Scan("sum_upto", "__session", F.col("__starts"))])
+    numbered = gap_sessions(events, ["user_email"], ["event_time", "event_id"], minute_of("event_time"),
+                            "event_time", F.expr(f"INTERVAL {gap_minutes} MINUTES"), name="__session")
     return (numbered.groupBy("user_email", "__session")
             .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"),
                  F.count(F.lit(1)).alias("events"),
