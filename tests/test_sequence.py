@@ -70,3 +70,39 @@ def test_gap_sessions_match_brute_force(spark):
     for width in (1, 7, 1000):
         out = gap_sessions(df, ["k"], ["t", "id"], [F.floor(F.col("t") / width)], "t", F.lit(10))
         assert {r["id"]: r["session_no"] for r in out.collect()} == expected
+
+
+def test_care_episodes_match_brute_force_for_any_block_size(spark):
+    import datetime as dt
+
+    from wardflow.plans.patients import care_episodes
+
+    rng = random.Random(5)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(1, 400):
+        patient = 1 if rng.random() < 0.5 else rng.randint(2, 12)  # patient 1 is hot
+        start = base + dt.timedelta(days=rng.randint(0, 60))
+        stay = None if rng.random() < 0.1 else rng.randint(-2, 6)
+        end = start + dt.timedelta(days=stay) if stay is not None else None
+        rows.append((i, patient, "Cardiology", start, end, 1.0))
+    expected = set()
+    for p in {r[1] for r in rows}:
+        items = sorted((r for r in rows if r[1] == p), key=lambda r: (r[3], r[0]))
+        episodes, latest = [], None
+        for r in items:
+            if latest is None or r[3] > latest + dt.timedelta(days=1):
+                episodes.append([])
+                latest = None
+            episodes[-1].append(r)
+            if r[4] is not None:
+                latest = r[4] if latest is None else max(latest, r[4])
+        for e in episodes:
+            ends = [r[4] for r in e if r[4] is not None]
+            expected.add((p, e[0][3], max(ends) if ends else None, len(e)))
+    df = spark.createDataFrame(rows, "admission_id long, patient_id long, department string, admission_date date, "
+                                     "discharge_date date, total_charges double")
+    for block in (1, 3, 1 << 16):
+        got = {(r["patient_id"], r["episode_start"], r["episode_end"], r["admissions"])
+               for r in care_episodes(df, id_block=block).collect()}
+        assert got == expected

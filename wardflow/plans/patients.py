@@ -151,26 +151,48 @@ def readmission_rates_monthly(silver: DataFrame, window_days: int = 30) -> DataF
             .withColumn("readmission_rate", (F.col("readmissions") / F.col("admissions")).cast("double")))
 
 
-def care_episodes(silver: DataFrame, gap_days: int = 1) -> DataFrame:
+def care_episodes(silver: DataFrame, gap_days: int = 1, id_block: int = 1 << 16) -> DataFrame:
     """Chain each patient's admissions into care episodes.
 
     In (admission_date, admission_id) order, an admission continues the current episode when it
     starts at most ``gap_days`` after the latest discharge seen so far in the episode; otherwise it
     opens a new one. Discharges of earlier episodes all lie before the current episode's start, so
-    the latest discharge over *all* earlier admissions of the patient decides the same way; that
-    makes the break a running max, then the episode number a running count of breaks.
+    the latest discharge over *all* earlier admissions of the patient decides the same way.
+
+    One bucketed pass, balanced for a hot patient: buckets are (admission day, block of ids), so
+    all admissions of a bucket share their day d. An admission then opens an episode exactly when
+    it clears both the latest earlier discharge inside its bucket (a local window) and the latest
+    discharge of all earlier buckets (a per-patient window over bucket summaries). The second test
+    is the same for the whole bucket, so episode numbers are the carried count of earlier starts
+    plus the running count of local passes, counted only when the bucket clears the carry.
     """
-    base = silver.select("admission_id", "patient_id", "department", "admission_date",
-                         "discharge_date", "total_charges")
-    buckets = day_and_id_block("admission_date", "admission_id")
-    order = ["admission_date", "admission_id"]
-    with_max = keyed_scan(base, ["patient_id"], order, buckets,
-                          [Scan("max_before", "__latest_discharge", F.col("discharge_date"))])
-    latest = F.col("__latest_discharge")
-    starts = with_max.withColumn(
-        "__starts", (latest.isNull() | (F.col("admission_date") > F.date_add(latest, gap_days))).cast("int"))
-    numbered = keyed_scan(starts, ["patient_id"], order, buckets,
-                          [Scan("sum_upto", "__episode", F.col("__starts"))])
+    rows = (silver.select("admission_id", "patient_id", "department", "admission_date", "discharge_date",
+                          "total_charges")
+            .withColumn("__block", F.floor(F.col("admission_id") / F.lit(id_block))))
+    group = ["patient_id", "admission_date", "__block"]
+    w = Window.partitionBy(*group).orderBy("admission_id")
+    local_latest = F.max("discharge_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    day = F.col("admission_date")
+
+    def clears(latest):
+        return latest.isNull() | (day > F.date_add(latest, gap_days))
+
+    scanned = (rows.withColumn("__rn", F.row_number().over(w))
+               .withColumn("__pass", clears(local_latest).cast("int"))
+               .withColumn("__cum", F.sum("__pass").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    rn = F.col("__rn")
+    summary = scanned.groupBy(*group).agg(
+        F.max_by("__cum", rn).alias("__passes"), F.max("discharge_date").alias("__bucket_latest"))
+    wk = Window.partitionBy("patient_id").orderBy("admission_date", "__block")
+    carried_latest = F.max("__bucket_latest").over(wk.rowsBetween(Window.unboundedPreceding, -1))
+    bucket_clears = summary.withColumn("__clears", clears(carried_latest).cast("int"))
+    carry = (bucket_clears
+             .withColumn("__starts", F.col("__clears") * F.col("__passes"))
+             .withColumn("__before", F.coalesce(
+                 F.sum("__starts").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .select(*group, "__clears", "__before"))
+    numbered = (scanned.join(carry, on=group, how="inner")
+                .withColumn("__episode", F.col("__before") + F.col("__clears") * F.col("__cum")))
     return (numbered.groupBy("patient_id", "__episode")
             .agg(F.min("admission_date").alias("episode_start"),
                  F.max("discharge_date").alias("episode_end"),
