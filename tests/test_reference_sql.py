@@ -44,6 +44,7 @@ JOBS = {
     "audit_denied_access": audit.audit_denied_access_job,
     "audit_user_table_first_last": audit.audit_user_table_first_last_job,
     "audit_user_sessions": audit.audit_user_sessions_job,
+    "audit_session_summary_daily": audit.audit_session_summary_daily_job,
     "upsert_silver_admissions": history.upsert_silver_admissions_job, "vitals_history": history.vitals_history_job,
 }
 

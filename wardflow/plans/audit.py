@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardflow.functions import approx_distinct, is_table_read, request_param, table_accessed, user_email
 from wardflow.operators.dedup import any_per_key
 from wardflow.operators.sequence import gap_sessions, minute_of
+from wardflow.plans.data_quality import utc_date
 from wardflow.settings import resolve_as_of
 from wardflow.sources.raw import read_raw
 from wardflow.sources.tables import Lakehouse
@@ -130,6 +131,17 @@ def audit_user_sessions(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
             .drop("__session"))
 
 
+def audit_session_summary_daily(log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per day of session start (UTC): sessions, active users, mean session length in seconds, mean
+    events and table reads per session."""
+    sessions = audit_user_sessions(log, gap_minutes)
+    length = F.unix_micros("session_end") - F.unix_micros("session_start")
+    return (sessions.groupBy(utc_date("session_start").alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_email").alias("users"),
+                 (F.avg(length) / F.lit(1_000_000)).alias("avg_session_seconds"),
+                 F.avg("events").alias("avg_events"), F.avg("table_reads").alias("avg_table_reads")))
+
+
 # -- jobs ----------------------------------------------------------------------------------------
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,3 +194,7 @@ def audit_user_table_first_last_job(spark: SparkSession, data_dir: str) -> DataF
 
 def audit_user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_user_sessions(_log(spark, data_dir))
+
+
+def audit_session_summary_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit_session_summary_daily(_log(spark, data_dir))
