@@ -78,3 +78,15 @@ def test_patient_summary_and_repeated_vitals(spark, admissions, vitals):
     doubled = patient_summary(silver, vitals.union(vitals.filter("patient_id = 1")))
     row = doubled.filter("patient_id = 1").first()
     assert row["total_admissions"] == 6 and abs(row["lifetime_charges"] - 700.60) < 1e-9
+
+
+def test_mean_rounds_half_up_exactly(spark):
+    from decimal import Decimal
+
+    from wardflow.plans.gold import round_half_up_mean
+
+    cases = [(201, 200, "1.01"), (-201, 200, "-1.01"), (1, 3, "0.33"), (2, 3, "0.67"), (1005, 1000, "1.01"),
+             (1004999, 1000000, "1.00"), (0, 0, None)]
+    df = spark.createDataFrame([(t, n) for t, n, _ in cases], "t long, n long")
+    got = [r[0] for r in df.select(round_half_up_mean("t", "n")).collect()]
+    assert got == [Decimal(e) if e is not None else None for _, _, e in cases]
