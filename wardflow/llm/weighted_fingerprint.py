@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import read_documents
 
-# Each word is sampled once a round and competes for one slot there, so a fingerprint of ROUNDS * SLOTS
-# positions costs only ROUNDS draws per word. Slots that no word falls into stay empty.
-ROUNDS = 2
-SLOTS = 64
+# A hash deals the words over the positions of a fingerprint, and each word competes for its own position
+# only: one draw per word instead of one per word and position. Positions that no word falls into stay empty.
+SLOTS = 128
 LOWEST = -(1 << 63)
 
 
@@ -25,34 +24,25 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / (1 << 21)
 
 
-def weighted_sample(word: Column, weight: Column, turn: Column) -> tuple[Column, Column]:
-    """The slot of a word in one round, and its sample there: the smallest sample wins the slot.
+def weighted_sample(word: Column, weight: Column) -> tuple[Column, Column]:
+    """The slot of a word and its sample there: the smallest sample wins the slot.
 
     With r and c from Gamma(2, 1) and b uniform, the weight is lowered to the grid point
     ``exp(r * (t - b))`` with ``t = floor(ln(weight) / r + b)``, and the word is sampled at
     ``c / exp(r * (t - b + 1))``. The upper bits of the result hold the logarithm of that, the lower ones
     stand for the word and its ``t``. Equal weights and, mostly, close ones give the same ``t``.
     """
-    one, two = F.xxhash64(word, turn), F.xxhash64(word, turn, F.lit(1))
+    one, two = F.xxhash64(word, F.lit(0)), F.xxhash64(word, F.lit(1))
     r = -F.log(_uniform(one, 0) * _uniform(one, 21))
     c = -F.log(_uniform(two, 0) * _uniform(two, 21))
     b = _uniform(two, 42)
     t = F.floor(F.log(weight) / r + b)
     log = F.log(c) - r * (t - b + 1)
     rank = F.greatest(F.lit(0), F.least(F.lit((1 << 30) - 1), (log + 192) * (1 << 22))).cast("long")
-    slot = turn * SLOTS + F.shiftrightunsigned(one, 42).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+    slot = F.shiftrightunsigned(one, 42).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
     return slot, F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(word, t).bitwiseAND(F.lit((1 << 32) - 1)))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal positions among those filled in either fingerprint; 1 for two empty ones."""
-    pairs = F.zip_with(a, b, lambda x, y: F.when(x.isNull() & y.isNull(), F.lit(None)).otherwise(
-        F.coalesce(x == y, F.lit(False)).cast("int")))
-    filled = F.array_compact(pairs)
-    return F.when(F.size(filled) == 0, 1.0).otherwise(
-        F.aggregate(filled, F.lit(0), lambda n, x: n + x) / F.size(filled))
-
-
 def in_order(documents: DataFrame) -> DataFrame:
     """Each text with the text of the next document by id, the first one following the last.
 
@@ -85,41 +75,51 @@ def fingerprint_neighbours(documents: DataFrame) -> DataFrame:
     """Fingerprints of every text, of its edited text, and their likeness.
 
     The edited text has its last quarter replaced by the start of the next document's text. Returns ``doc_id``,
-    ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (arrays with a null at empty
-    positions), ``near_edited`` and ``near_next``. One row per input row; a null text counts as empty; rows
+    ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (sorted integers, position
+    times 65,536 plus sample), ``near_edited`` and ``near_next``. One row per input row; a null text counts as empty; rows
     without an id come first in the order, repeated ids follow one another by text; other columns are ignored.
     """
     ordered = in_order(documents)
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    texts = ordered.select("stretch", "place", "extra", "doc_id", "text", edited.alias("edited"))
-    row = ["stretch", "place", "extra", "doc_id", "n_chars", "edited_sha256", "is_edited"]
-    both = texts.select("stretch", "place", "extra", "doc_id", n.cast("long").alias("n_chars"),
-                        F.sha2("edited", 256).alias("edited_sha256"),
-                        F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
-    words = both.select(*row, F.explode(F.split("text", r"\s+")).alias("word")).select(*row, F.xxhash64("word").alias("word"))
-    counted = words.groupBy(*row, "word").agg(F.count(F.lit(1)).alias("weight"))
-    drawn = counted.select(*row, "word", "weight", F.explode(F.array(*map(F.lit, range(ROUNDS)))).alias("turn"))
-    slot, sample = weighted_sample(F.col("word"), F.col("weight"), F.col("turn"))
-    won = drawn.select(*row, slot.alias("slot"), sample.alias("sample")).groupBy(*row, "slot").agg(
-        F.min("sample").alias("sample"))
-    filled = won.groupBy(*row).agg(F.map_from_entries(F.collect_list(F.struct(
-        "slot", F.col("sample").bitwiseAND(F.lit(0xFFFF)).cast("int").alias("sample")))).alias("slots"))
-    prints = filled.withColumn("print", F.transform(F.sequence(F.lit(0), F.lit(ROUNDS * SLOTS - 1)),
-                                                    lambda i: F.element_at("slots", i)))
-    paired = prints.groupBy(*row[:-1]).agg(*[F.first(F.when(F.col("is_edited") == i, F.col("print")), True).alias(name)
-                                             for i, name in enumerate(("fingerprint", "edited_fingerprint"))])
-    following = F.lead("fingerprint").over(Window.partitionBy("stretch").orderBy("place"))
-    return paired.withColumn("following", following).where("not extra").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("following")).alias("near_next"))
+    texts = ordered.select("stretch", "place", "extra", "doc_id", "text", n.cast("long").alias("n_chars"),
+                           edited.alias("edited"))
+    row = ["stretch", "place", "is_edited"]
+    words = (texts.select("stretch", "place", F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
+             .select(*row, F.explode(F.split("text", r"\s+")).alias("word")).select(*row, F.xxhash64("word").alias("word")))
+    slot, sample = weighted_sample(F.col("word"), F.col("weight"))
+    won = (words.groupBy(*row, "word").agg(F.count(F.lit(1)).alias("weight"))
+           .select(*row, slot.alias("slot"), sample.alias("sample")).groupBy(*row, "slot").agg(F.min("sample").alias("sample")))
+    # A sample also stands beside the document before, so that neighbours meet position by position.
+    roles = F.when(F.col("is_edited") == 1, F.array(_role("place", "edited"))).otherwise(
+        F.array(_role("place", "own"), _role(F.col("place") - 1, "following")))
+    short = F.col("sample").bitwiseAND(F.lit(0xFFFF)).cast("int")
+    met = won.select("stretch", "slot", short.alias("sample"), F.inline(roles)).groupBy("stretch", "of", "slot").agg(
+        *[F.max(F.when(F.col("role") == role, F.col("sample"))).alias(role) for role in ("own", "edited", "following")])
+    packed = [F.array_sort(F.collect_list(F.shiftleft("slot", 16).bitwiseOR(F.col(role)))).alias(name)
+              for role, name in (("own", "fingerprint"), ("edited", "edited_fingerprint"))]
+    prints = met.groupBy("stretch", F.col("of").alias("place")).agg(
+        *packed, _likeness("own", "edited").alias("near_edited"), _likeness("own", "following").alias("near_next"))
+    about = texts.where("not extra").select("stretch", "place", "doc_id", "n_chars",
+                                            F.sha2("edited", 256).alias("edited_sha256"))
+    return about.join(prints, ["stretch", "place"]).select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def _role(place: str | Column, role: str) -> Column:
+    return F.struct((F.col(place) if isinstance(place, str) else place).alias("of"), F.lit(role).alias("role"))
+
+
+def _likeness(a: str, b: str) -> Column:
+    """Share of equal positions among those filled in either of two fingerprints."""
+    equal = F.count(F.when(F.col(a) == F.col(b), 1))
+    return equal / F.greatest(F.count(F.coalesce(a, b)), F.lit(1))
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Four hexadecimal digits per position, dots at empty ones."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.coalesce(F.lpad(F.lower(F.hex(x)), 4, "0"), F.lit("...."))), "")
+    """Six hexadecimal digits per filled position: two for the position, four for its sample."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
 
 
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
