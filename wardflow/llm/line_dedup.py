@@ -2,8 +2,8 @@
 
 A line goes when an earlier line of the corpus is equal or lies within ``MAX_EDITS`` edits. Two lines that
 close share a piece: cut the shorter one into ``MAX_EDITS + 1`` segments, and one of them stands unchanged in
-the other, near the same place. An index over (length, segment number, segment) therefore finds every
-candidate, and a bit-parallel edit distance over the few diagonals that matter decides.
+the other, near the same place. An index over length and segments therefore finds every candidate, and a
+bit-parallel edit distance over the few diagonals that matter decides.
 """
 
 from __future__ import annotations
@@ -16,26 +16,40 @@ from wardflow.llm.common import DOCUMENT_COLUMNS, grouped_apart, read_documents,
 MAX_EDITS = 1
 # Shorter lines say too little to count as copied; they always stay.
 MIN_CHARS = 20
+# Characters that the edit distance reads before it looks whether to go on.
+STRETCH = 64
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes of a line's own segments, and of the substrings to look up among lines no longer than it.
+def _segments(text: Column, size: Column, edits: int, shorter: int) -> list[tuple[int, int, Column, Column, Column]]:
+    """Substrings of ``text`` that may equal a segment of a text ``shorter`` characters shorter.
 
-    A segment can only have shifted by as many characters as edits lie before it, and the rest of the edits
-    must make up for the difference in length after it; this leaves few places to look.
+    A segment can only have shifted by as many characters as edits lie before it, and the rest of the edits must
+    make up for the difference in length after it. Yields segment number, shift, the substring, and what remains
+    of the text without it, with its size.
     """
-    parts = edits + 1
-
-    def key(shorter: int, part: int, shift: int) -> Column:
-        length = F.length(line) - shorter
-        base, longer = F.floor(length / parts), length % parts
-        start = part * base + F.greatest(F.lit(0), part - parts + longer) + shift
-        size = base + F.when(longer >= parts - part, 1).otherwise(0)
-        return F.xxhash64(length, F.lit(part), line.substr((start + 1).cast("int"), size.cast("int")))
-
-    own = [key(0, part, 0) for part in range(parts)]
-    looked_up = [key(shorter, part, shift) for shorter in range(parts) for part in range(parts)
-                 for shift in range(max(-part, shorter - edits + part), min(part, shorter + edits - part) + 1)]
+    parts, found = edits + 1, []
+    for part in range(parts):
+        base, longer = F.floor((size - shorter) / parts), (size - shorter) % parts
+        length = (base + F.when(longer >= parts - part, 1).otherwise(0)).cast("int")
+        for shift in range(max(-part, shorter - edits + part), min(part, shorter + edits - part) + 1):
+            start = (part * base + F.greatest(F.lit(0), part - parts + longer) + shift).cast("int")
+            rest = F.concat(text.substr(F.lit(1), start), text.substr(start + length + 1, size))
+            found.append((part, shift, text.substr(start + 1, length), rest, size - length))
+    return found
+
+
+def segment_keys(text: Column, size: Column, edits: int) -> tuple[Column, Column]:
+    """Keys of a line's own segments, and further keys to look up among lines no longer than it.
+
+    Whatever stands outside the shared segment holds all the edits, so it shares a segment in turn. A key joins
+    both, which keeps lines apart that have one half in common.
+    """
+    own, looked_up = [], []
+    for shorter in range(edits + 1):
+        for part, shift, segment, rest, left in _segments(text, size, edits, shorter):
+            for inner, inner_shift, second, _, _ in _segments(rest, left, edits, shorter):
+                key = F.xxhash64(size - shorter, F.lit(part), F.lit(inner), segment, second)
+                (looked_up if shorter or shift or inner_shift else own).append(key)
     return F.array(*own), F.array(*looked_up)
 
 
@@ -43,33 +57,40 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two texts differ by at most ``edits`` insertions, deletions and substitutions.
 
     Bit ``k`` of state ``e`` tells that, after the characters of ``b`` read so far, ``e`` edits suffice to stand
-    ``k - edits`` characters further in ``a``. One step per character updates all diagonals at once.
+    ``k - edits`` characters further in ``a``. One step per character updates all these diagonals at once. The
+    texts are read in stretches, and nothing more is read once no state is left.
     """
     width = 2 * edits + 1
-    letters = F.split(a, "")
     everywhere = (1 << width) - 1
+    names = [f"e{e}" for e in range(edits + 1)]
     start, reach = [], 1 << edits
-    for _ in range(edits + 1):
-        start.append(reach)
+    for name in names:
+        start.append(F.lit(reach).alias(name))
         reach |= reach << 1 & everywhere
-    names = [f"e{e}" for e in range(edits + 1)]
 
     def step(state: Column, letter: Column) -> Column:
-        at = state["at"]
-        equal = sum((F.when(F.get(letters, at + k - edits) == letter, 1 << k).otherwise(0) for k in range(1, width)),
-                    F.when(F.get(letters, at - edits) == letter, 1).otherwise(0))
+        at, letters = state["at"], state["letters"]
+        equal = sum((F.when(F.get(letters, at + k) == letter, 1 << k).otherwise(0) for k in range(1, width)),
+                    F.when(F.get(letters, at) == letter, 1).otherwise(0))
         new = [state["e0"].bitwiseAND(equal)]
         for e in range(1, edits + 1):
             fewer = state[names[e - 1]]
             moved = fewer.bitwiseOR(F.shiftright(fewer, 1)).bitwiseOR(F.shiftleft(new[-1], 1))
             new.append(state[names[e]].bitwiseAND(equal).bitwiseOR(moved).bitwiseAND(F.lit(everywhere)))
-        return F.struct((at + 1).alias("at"), *[c.alias(n) for c, n in zip(new, names)])
+        return F.struct(letters.alias("letters"), (at + 1).alias("at"), *[c.alias(n) for c, n in zip(new, names)])
+
+    def stretch(state: Column, first: Column) -> Column:
+        around = F.concat(F.lit("\0" * edits), a).substr(first + 1, F.lit(STRETCH + 2 * edits))
+        begin = F.struct(F.split(around, "").alias("letters"), F.lit(0).alias("at"), *[state[n].alias(n) for n in names])
+        read = F.aggregate(F.split(b.substr(first + 1, F.lit(STRETCH)), ""), begin, step,
+                           lambda s: F.struct(*[s[n].alias(n) for n in names]))
+        return F.when(state[names[-1]] == 0, state).otherwise(read)
 
-    first = F.struct(F.lit(0).alias("at"), *[F.lit(v).alias(n) for v, n in zip(start, names)])
-    reached = F.aggregate(F.split(b, ""), first, step, lambda s: s[names[-1]])
+    firsts = F.sequence(F.lit(0), F.greatest(F.length(b) - 1, F.lit(0)), F.lit(STRETCH))
+    reached = F.aggregate(firsts, F.struct(*start), stretch, lambda s: s[names[-1]])
     apart = F.length(a) - F.length(b)
     diagonal = F.greatest(F.lit(0), F.least(F.lit(width - 1), apart + edits))
-    return (F.abs(apart) <= edits) & (F.getbit(reached, diagonal) == 1)
+    return F.when(F.abs(apart) > edits, False).otherwise(F.getbit(reached, diagonal) == 1)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
@@ -85,11 +106,11 @@ def first_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
     Lines are ordered by document id, hash of the text, and line number.
     """
-    own, looked_up = segment_keys(F.col("line"), edits)
-    distinct = settle(_lines(documents).groupBy("hash", F.hash("line").alias("check")).agg(
+    own, looked_up = segment_keys(F.col("line"), F.col("size"), edits)
+    distinct = settle(_lines(documents).withColumn("size", F.length("line")).groupBy("hash", F.hash("line").alias("check")).agg(
         F.min("place").alias("place"), F.first(own).alias("own"), F.first(looked_up).alias("looked_up")), "lines")
     index = distinct.select(F.explode("own").alias("key"), F.col("hash").alias("shorter"))
-    probes = distinct.select(F.explode("looked_up").alias("key"), F.col("hash").alias("longer"))
+    probes = distinct.select(F.explode(F.concat("own", "looked_up")).alias("key"), F.col("hash").alias("longer"))
     pairs = settle(index.join(probes, "key").where("shorter <> longer").select("shorter", "longer").distinct(),
                    "line-pairs")
     wanted = pairs.select(F.explode(F.array("shorter", "longer")).alias("hash")).distinct()
