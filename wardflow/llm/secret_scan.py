@@ -112,12 +112,13 @@ def mask_secrets(documents: DataFrame) -> DataFrame:
 
     masked = F.aggregate("spans", none, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.col("text").substr(done["at"] + 1, F.length("text"))))
+    documents = documents.select(*DOCUMENT_COLUMNS)
     named = F.size(candidates(F.col("text"))) > 0
     touched = documents.where(named).withColumn("hash", F.xxhash64("text")).join(
         spans, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("text_hash")), "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
     touched = touched.select("doc_id", text.alias("text"), "lang", "source", F.length(text).cast("long").alias("n_chars"))
-    return documents.where(~named).select(*DOCUMENT_COLUMNS).unionByName(touched)
+    return documents.where(~named).unionByName(touched)
 
 
 def secret_spans_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,8 +141,7 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """Keep one document of each group: the one with the smallest id. Rows without an id stay."""
     groups = near_duplicate_groups(documents)
     copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("copy")).distinct()
-    kept = documents.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
-    return kept.select(*DOCUMENT_COLUMNS)
+    return documents.select(*DOCUMENT_COLUMNS).join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
