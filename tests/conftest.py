@@ -17,6 +17,7 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": f"{scratch}/checkpoints",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        "wardflow.as_of": "2024-12-15",
     })
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -51,7 +51,7 @@ def canonical_department(raw: str | Column = "department") -> Column:
 
 
 # A readable blood pressure is exactly digits, a slash, digits.
-PRESSURE_PATTERN = r"^([0-9]+)/([0-9]+)$"
+PRESSURE_PATTERN = r"\A([0-9]+)/([0-9]+)\z"
 
 
 def parse_pressure(text: str | Column = "blood_pressure") -> tuple[Column, Column, Column]:

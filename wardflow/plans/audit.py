@@ -23,6 +23,7 @@ SESSION_GAP_MINUTES = 30
 
 
 def unique_events(log: DataFrame) -> DataFrame:
+    """One row per event. Copies are identical, so reports filter first and their filters reach the scan."""
     return any_per_key(log, ["event_id"])
 
 
@@ -62,8 +63,8 @@ def audit_user_daily_activity(log: DataFrame) -> DataFrame:
 def audit_table_popularity(log: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Per table over the ``days`` up to ``as_of``: reads, distinct readers, first and last read."""
     end = F.lit(as_of).cast("date")
-    reads = (unique_events(log)
-             .filter(is_table_read() & (F.col("event_date") >= F.date_sub(end, days)) & (F.col("event_date") <= end))
+    recent = is_table_read() & (F.col("event_date") >= F.date_sub(end, days)) & (F.col("event_date") <= end)
+    reads = (unique_events(log.filter(recent))
              .withColumn("table_accessed", table_accessed())
              .filter(F.col("table_accessed").isNotNull()))
     return (reads.groupBy("table_accessed")
@@ -90,7 +91,7 @@ def approx_audit_distinct_users(log: DataFrame) -> DataFrame:
 
 def audit_denied_access(log: DataFrame) -> DataFrame:
     """Denied (403) attempts per user and table with first and last time and the actions tried."""
-    denied = (unique_events(log).filter(F.col("response_status") == 403)
+    denied = (unique_events(log.filter(F.col("response_status") == 403))
               .select(user_email().alias("user_email"), table_accessed().alias("table_accessed"),
                       "event_time", "action_name"))
     return (denied.groupBy("user_email", "table_accessed")
@@ -102,7 +103,7 @@ def audit_denied_access(log: DataFrame) -> DataFrame:
 
 def audit_user_table_first_last(log: DataFrame) -> DataFrame:
     """For each user and table read: first and last read, days with reads and number of reads."""
-    reads = (unique_events(log).filter(is_table_read())
+    reads = (unique_events(log.filter(is_table_read()))
              .select(user_email().alias("user_email"), table_accessed().alias("table_accessed"),
                      "event_time", "event_date")
              .filter(F.col("user_email").isNotNull() & F.col("table_accessed").isNotNull()))

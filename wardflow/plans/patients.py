@@ -82,10 +82,10 @@ def high_risk_recent_admissions(silver: DataFrame, vitals: DataFrame, as_of: str
 def orphan_admissions(silver: DataFrame, vitals: DataFrame) -> DataFrame:
     """Silver admissions whose patient has no vitals record at all.
 
-    An anti join; adaptive execution splits a skewed patient partition if one appears.
+    An anti join against all vitals rows: without an aggregate on that side, adaptive execution can split the
+    partition of a patient with very many admissions.
     """
-    known = vitals.select("patient_id").distinct()
-    return (silver.join(known, "patient_id", "left_anti")
+    return (silver.join(vitals.select("patient_id"), "patient_id", "left_anti")
             .select("admission_id", "patient_id", "department", "admission_date", "total_charges"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -42,12 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach; jobs write their
-    tables, checkpoints and stores under it. Only when the setting is missing (a local run
-    or a test) a private temporary folder is created and registered.
+    tables, checkpoints and stores under it. Only for a local session without the setting a private
+    temporary folder is created and registered.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="wardflow-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -60,9 +61,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{checkpoint_root(spark)}/wardflow/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in ("1", "true", "yes", "on")

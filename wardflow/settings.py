@@ -1,19 +1,18 @@
 """Run parameters shared by the jobs.
 
-The reporting date decides which admissions count as "in the future" and which audit events are
-recent. Results must be reproducible, so a job never reads the wall clock for it: it takes
-``as_of`` as an argument, else the session setting ``wardflow.as_of``, else ``REPORT_DATE``.
+The reporting date decides which admissions count as "in the future" and which audit events are recent. It is
+the ``as_of`` argument, else the session setting ``wardflow.as_of``, else the environment variable
+``WARDFLOW_AS_OF``, else today.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import datetime
+import os
 
-# Default reporting date of the jobs (yyyy-MM-dd).
-REPORT_DATE = "2024-12-15"
+from pyspark.sql import SparkSession
 
 
 def resolve_as_of(spark: SparkSession, as_of: str | None = None) -> str:
-    if as_of:
-        return as_of
-    return spark.conf.get("wardflow.as_of", REPORT_DATE)
+    return (as_of or spark.conf.get("wardflow.as_of", None) or os.environ.get("WARDFLOW_AS_OF")
+            or datetime.date.today().isoformat())
