@@ -27,14 +27,16 @@ TITLES = "Mr. Mrs. Ms. Dr."
 _NAMES = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _BEFORE_SURNAME = "|".join([*_NAMES.split("|"), *(t.replace(".", r"\.") for t in TITLES.split())])
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 NUMBERS = (r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
            r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
            r"(?<!\w)(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?!\w)", r"(?<!\w)\d{3}-\d{2}-\d{4}(?!\w)")
 GIVEN = rf"(?<!\p{{L}})(?:{_NAMES})(?!\p{{L}})"
 SURNAME = rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{_BEFORE_SURNAME}) )\p{{Lu}}\p{{L}}+(?!\p{{L}})"
-PATTERN = "|".join([EMAIL, ADDRESS, *NUMBERS, GIVEN, SURNAME])
+# No entity starts behind a lower-case letter; asking that first passes over most of a text quickly.
+PATTERN = (rf"(?<![a-z])(?:{EMAIL}|(?=[\d+(])(?:{'|'.join([ADDRESS, *NUMBERS])})"
+           rf"|(?=\p{{Lu}})(?:{GIVEN}|{SURNAME}))")
 
 SYLLABLES = {"latin": "ba de fi go hu ka le mi no pu ra se ti vo wa zu",
              "cyrillic": "ба де фи го ху ка ле ми но пу ра се ти во ва зу"}
@@ -53,7 +55,12 @@ def entity(mention: Column) -> Column:
 
 def surrogate(kind: Column, form: Column, attempt: Column, key: str) -> Column:
     """The ``attempt``-th surrogate of an entity under a secret key."""
-    noise = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt, form), 256)
+    drawn = F.sha2(F.concat_ws("|", F.lit(key), kind, attempt, form), 256)
+    # As the variable of a lambda the hash is computed once, not once per character.
+    return F.get(F.transform(F.array(drawn), lambda noise: _drawn_from(noise, kind, form, attempt)), F.lit(0))
+
+
+def _drawn_from(noise: Column, kind: Column, form: Column, attempt: Column) -> Column:
     letters = F.translate(noise, "0123456789abcdef", "etaoinshrdlucmfp")
     digits = F.translate(noise, "abcdef", "172839")
 
@@ -114,33 +121,39 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     One row per input row, repeated ids included; texts without personal data, null ones too, stay as they are;
     other columns are ignored. The same key and corpus give the same surrogates.
     """
-    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
-    personal = F.coalesce(F.col("text").rlike(PATTERN), F.lit(False))
-    mentions = F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))
-    found = settle(rows.where(personal).select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
-                                               mentions.alias("mentions")), "personal-texts")
-    each = found.select("row", F.explode(F.array_distinct(F.transform("mentions", entity))).alias("entity")).select(
+    text = F.col("text").cast("string")
+    mentions = F.transform(F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)),
+                           lambda m: F.struct(m.alias("written"), entity(m).alias("entity")))
+    found = settle(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text.alias("text"),
+                                    F.coalesce(mentions, F.array()).alias("mentions")), "mentions")
+    each = found.select("row", F.explode(F.array_distinct("mentions.entity")).alias("entity")).select(
         "row", "entity.kind", "entity.form").where("kind <> 'given'")
     table = surrogate_table(each.select("kind", "form"), key)
     known = each.join(table, ["kind", "form"]).groupBy(F.col("row").alias("of")).agg(F.map_from_entries(F.collect_list(
         F.struct(F.struct("kind", "form"), "stand_in"))).alias("known"))
     swaps = F.create_map(*[F.lit(x) for pair in given_name_swaps(key).items() for x in pair])
 
-    def written(mention: Column) -> Column:
+    def stand_in(mention: Column) -> Column:
+        kind = mention["entity"]["kind"]
+        other = F.when(kind == "given", F.element_at(swaps, mention["written"])).otherwise(
+            F.element_at("known", mention["entity"]))
+        return F.struct(mention["written"].alias("written"), kind.alias("kind"), other.alias("other"))
+
+    def formatted(mention: Column) -> Column:
         """The stand-in in the format of this mention."""
-        own = entity(mention)
-        other = F.element_at("known", own)
-        filled = F.array_join(F.transform(F.split(mention, ""), lambda c, i: F.when(c.rlike(r"\d"), other.substr(
-            F.length(F.regexp_replace(mention.substr(F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
-        return (F.when(own["kind"] == "given", F.element_at(swaps, mention)).when(own["kind"] == "number", filled)
-                .when((own["kind"] != "address") & (mention == F.upper(mention)), F.upper(other)).otherwise(other))
+        written, kind, other = mention["written"], mention["kind"], mention["other"]
+        filled = F.array_join(F.transform(F.split(written, ""), lambda c, i: F.when(c.rlike(r"\d"), other.substr(
+            F.length(F.regexp_replace(written.substr(F.lit(1), i + 1), r"\D", "")), F.lit(1))).otherwise(c)), "")
+        return (F.when(kind == "number", filled)
+                .when(kind.isin("email", "surname") & (written == F.upper(written)), F.upper(other)).otherwise(other))
 
     between = F.split("text", PATTERN, -1)
-    rebuilt = F.array_join(F.zip_with(between, F.transform("mentions", written),
+    rebuilt = F.array_join(F.zip_with(between, F.transform(F.transform("mentions", stand_in), formatted),
                                       lambda text, name: F.concat(text, F.coalesce(name, F.lit("")))), "")
-    replaced = found.join(known, F.col("row") == F.col("of"), "left").select(
-        "doc_id", rebuilt.alias("text"), F.size("mentions").cast("long").alias("n_replaced"))
-    return rows.where(~personal).withColumn("n_replaced", F.lit(0).cast("long")).unionByName(replaced)
+    n_replaced = F.size("mentions").cast("long").alias("n_replaced")
+    replaced = found.where(F.size("mentions") > 0).join(known, F.col("row") == F.col("of"), "left").select(
+        "doc_id", rebuilt.alias("text"), n_replaced)
+    return found.where(F.size("mentions") == 0).select("doc_id", "text", n_replaced).unionByName(replaced)
 
 
 def surrogate_texts_job(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
