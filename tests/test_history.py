@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from wardflow.plans.history import AdmissionsUpsert, VitalsHistory
 
 ADM = ("admission_id long, patient_id long, department string, admission_date date, discharge_date date, "
@@ -27,6 +30,20 @@ def test_latest_version_wins_and_a_later_invalid_version_removes_it(spark, scrat
     assert got == {1: 11, 2: 20, 3: 30}
 
 
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, scratch):
+    upsert = AdmissionsUpsert(spark, f"{scratch}/stopped", "2024-12-15", buckets=4)
+    upsert.merge(spark.createDataFrame([_adm(i, 10, 1, "a", 1) for i in range(20)], ADM))
+    delivery = spark.createDataFrame([_adm(i, 11, 1, "b", 2) for i in range(10, 30)], ADM)
+    stops = F.when(F.col("admission_id") == 25, F.raise_error(F.lit("stopped"))).otherwise(F.col("total_charges"))
+    with pytest.raises(Exception):
+        upsert.merge(delivery.withColumn("total_charges", stops.cast("double")))
+    assert {r["admission_id"]: r["patient_id"] for r in upsert.silver().collect()} == dict.fromkeys(range(20), 10)
+    for _ in range(2):
+        upsert.merge(delivery)
+        got = {r["admission_id"]: r["patient_id"] for r in upsert.silver().collect()}
+        assert got == dict.fromkeys(range(10), 10) | dict.fromkeys(range(10, 30), 11)
+
+
 def test_vitals_history_closes_previous_versions(spark, scratch):
     history = VitalsHistory(spark, f"{scratch}/history", buckets=4)
 

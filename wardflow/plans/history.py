@@ -3,9 +3,9 @@ validity-dated vitals history.
 
 Plain Parquet has no row-level MERGE, so each table is partitioned by a hash bucket of its key.
 A merge touches only the buckets that the new rows fall in: it reads those buckets, folds the new
-rows in, and replaces exactly those buckets (dynamic partition overwrite). A key always maps to
-the same bucket, so every merge decision is local to one bucket, and the work of a merge grows
-with the size of the delivery and the buckets it touches, not with the whole table.
+rows in, and writes them once, to a folder of its own. Readers take each bucket from the newest
+merge that finished, so a stopped merge changes nothing. A key always maps to the same bucket, and
+the work of a merge grows with the delivery and the buckets it touches, not with the whole table.
 
 Merges are idempotent: applying a delivery twice gives the same table, so a stopped run is
 resumed by applying its delivery again.
@@ -13,8 +13,6 @@ resumed by applying its delivery again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,35 +35,46 @@ def bucket_of(key: str, buckets: int):
 
 
 class BucketedTable:
-    """A Parquet folder partitioned by ``bucket`` with merge-by-bucket replacement."""
+    """A Parquet folder with one subfolder per merge, which holds the buckets that the merge replaced.
+
+    A merge never empties a bucket. One merge runs at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
         self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-
-    def exists(self) -> bool:
-        return fs.exists(self.spark, self.path)
+        self._own: set[str] = set()
+        self._outdated: list[str] = []
+
+    def _current(self) -> dict[int, str]:
+        """The folder of each bucket in the newest finished merge that wrote it."""
+        current: dict[int, str] = {}
+        for merge in reversed(fs.list_folders(self.spark, self.path)):
+            if len(current) == self.buckets:
+                break
+            if fs.exists(self.spark, f"{merge}/_SUCCESS"):
+                for folder in fs.list_folders(self.spark, merge):
+                    current.setdefault(int(folder.rsplit("=", 1)[1]), folder)
+        return current
 
     def read(self, touched: list[int] | None = None) -> DataFrame | None:
-        if not self.exists():
-            return None
-        df = self.spark.read.parquet(self.path)
-        if touched is not None:
-            df = df.filter(F.col("bucket").isin(touched))
-        return df
+        folders = [f for bucket, f in self._current().items() if touched is None or bucket in touched]
+        return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
 
     def replace_buckets(self, df: DataFrame) -> None:
         """Write ``df`` (with its ``bucket`` column), replacing only the buckets it contains.
 
-        The merged rows are first written to a staging folder (Parquet, made and removed by this
-        call), so the overwrite never reads the folder it replaces and cuts the lineage.
+        Rebalancing lets several tasks write a large bucket. Buckets that this object wrote and then replaced
+        are removed one merge later, so that readers of the last state can finish.
         """
-        staging = f"{self.path}/_merge-{uuid.uuid4().hex[:12]}"
-        df.repartition("bucket").write.mode("errorifexists").parquet(staging)
-        try:
-            (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
-        finally:
-            fs.delete(self.spark, staging)
+        before = self._current()
+        merges = fs.list_folders(self.spark, self.path)
+        number = int(merges[-1].rsplit("=", 1)[1]) + 1 if merges else 1
+        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/merge={number:09d}")
+        for folder in self._outdated:
+            fs.delete(self.spark, folder)
+        now = self._current()
+        self._outdated = [f for bucket, f in before.items() if f in self._own and now[bucket] != f]
+        self._own = set(now.values()) - (set(before.values()) - self._own)
 
 
 class AdmissionsUpsert:
