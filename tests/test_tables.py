@@ -19,6 +19,16 @@ def test_failed_replace_keeps_old_rows(spark, scratch):
     assert sorted(r[0] for r in spark.table(full).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_replacing_rows_never_drops_the_table(spark, scratch, monkeypatch):
+    lake = _lake(spark, scratch, "t5_")
+    full = lake.replace(spark.range(5), "silver", "kept")
+    said, sql = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: said.append(text) or sql(self, text, *a, **k))
+    lake.replace(spark.range(7), "silver", "kept")
+    assert not any(text.startswith("DROP TABLE") and "`kept`" in text for text in said)
+    assert spark.table(full).count() == 7
+
+
 def test_schema_change_refused_or_allowed(spark, scratch):
     lake = _lake(spark, scratch, "t2_")
     full = lake.replace(spark.range(3), "silver", "t")

@@ -139,9 +139,19 @@ class Lakehouse:
         return full
 
     def _swap(self, staging: str, full: str, comment: str | None, properties: dict | None) -> None:
-        """Point ``full`` at the staging table's files (catalog-only; both are external tables)."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
-        self.spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(full)}")
+        """Point ``full`` at the staging table's files (catalog-only; both are external tables).
+
+        A table that keeps its columns only changes its location, so readers always find it. Partitioned tables
+        and those with other columns are dropped and made anew.
+        """
+        if (self.exists(full) and self.table_kind(full) == "EXTERNAL"
+                and _same_schema(self.spark.table(full).schema, self.spark.table(staging).schema)
+                and not any(c.isPartition for t in (full, staging) for c in self.spark.catalog.listColumns(t))):
+            self.spark.sql(f"ALTER TABLE {_quote(full)} SET LOCATION '{self.location(staging)}'")
+            self.spark.sql(f"DROP TABLE {_quote(staging)}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(full)}")
+            self.spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(full)}")
         if comment:
             text = comment.replace("'", "\\'")
             self.spark.sql(f"COMMENT ON TABLE {_quote(full)} IS '{text}'")
