@@ -24,23 +24,29 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / (1 << 21)
 
 
-def weighted_sample(word: Column, weight: Column) -> tuple[Column, Column]:
-    """The slot of a word and its sample there: the smallest sample wins the slot.
+def weighted_samples(word: Column, weight: Column, other: Column) -> tuple[Column, Column, Column]:
+    """The slot of a word and its samples there at two weights: the smallest sample wins the slot.
 
     With r and c from Gamma(2, 1) and b uniform, the weight is lowered to the grid point
     ``exp(r * (t - b))`` with ``t = floor(ln(weight) / r + b)``, and the word is sampled at
     ``c / exp(r * (t - b + 1))``. The upper bits of the result hold the logarithm of that, the lower ones
-    stand for the word and its ``t``. Equal weights and, mostly, close ones give the same ``t``.
+    stand for the word and its ``t``. Equal weights and, mostly, close ones give the same ``t``. A weight of
+    zero has no sample (null).
     """
     one, two = F.xxhash64(word, F.lit(0)), F.xxhash64(word, F.lit(1))
     r = -F.log(_uniform(one, 0) * _uniform(one, 21))
     c = -F.log(_uniform(two, 0) * _uniform(two, 21))
     b = _uniform(two, 42)
-    t = F.floor(F.log(weight) / r + b)
-    log = F.log(c) - r * (t - b + 1)
-    rank = F.greatest(F.lit(0), F.least(F.lit((1 << 30) - 1), (log + 192) * (1 << 22))).cast("long")
+
+    def sample(weight: Column) -> Column:
+        t = F.floor(F.log(weight) / r + b)
+        log = F.log(c) - r * (t - b + 1)
+        rank = F.greatest(F.lit(0), F.least(F.lit((1 << 30) - 1), (log + 192) * (1 << 22))).cast("long")
+        return F.when(weight > 0, F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(word, t).bitwiseAND(F.lit((1 << 32) - 1))))
+
     slot = F.shiftrightunsigned(one, 42).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    return slot, F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(word, t).bitwiseAND(F.lit((1 << 32) - 1)))
+    first = sample(weight)
+    return slot, first, F.when(other == weight, first).otherwise(sample(other))
 
 
 def in_order(documents: DataFrame) -> DataFrame:
@@ -50,23 +56,24 @@ def in_order(documents: DataFrame) -> DataFrame:
     one (``extra``), so one shuffle brings neighbours together without a global sort in one task. The
     stretches begin at ids that a quantile sketch names.
     """
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("id"), "doc_id",
-                            F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
+    id = F.coalesce("doc_id", F.lit(LOWEST))
+    rows = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("copy", F.xxhash64("text"))
     n = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    marks = rows.agg(F.min("id").alias("first"), F.percentile_approx(
-        "id", [i / n for i in range(n)], max(10_000, 10 * n)).alias("marks")).first()
+    marks = rows.agg(F.min(id).alias("first"), F.percentile_approx(
+        id, [i / n for i in range(n)], max(10_000, 10 * n)).alias("marks")).first()
     starts = sorted({marks["first"], *(marks["marks"] or [])} - {None})
     bounds = F.array(*[F.lit(s).cast("long") for s in starts or [0]])
     halves = F.array(*[F.lit(1 << i) for i in reversed(range(max(len(starts), 1).bit_length()))])
-    stretch = F.aggregate(halves, F.lit(0), lambda at, step: F.when(
-        F.get(bounds, at + step) <= F.col("id"), at + step).otherwise(at))
-    before = F.pmod(F.col("own") - 1, F.lit(max(len(starts), 1)))
-    copies = F.when(F.get(bounds, F.col("own")) == F.col("id"), F.array(
+    # Never null, or a join would filter one of its sides and the shuffled texts could not be shared.
+    stretch = F.coalesce(F.aggregate(halves, F.lit(0), lambda at, step: F.when(
+        F.get(bounds, at + step) <= id, at + step).otherwise(at)), F.lit(0))
+    before = F.coalesce(F.pmod(F.col("own") - 1, F.lit(max(len(starts), 1))), F.lit(0))
+    copies = F.when(F.get(bounds, F.col("own")) == id, F.array(
         F.struct(F.col("own").alias("stretch"), F.lit(False).alias("extra")),
         F.struct(before.alias("stretch"), F.lit(True).alias("extra")))).otherwise(
         F.array(F.struct(F.col("own").alias("stretch"), F.lit(False).alias("extra"))))
-    dealt = rows.withColumn("own", stretch).select("id", "copy", "doc_id", "text", F.inline(copies))
-    order = Window.partitionBy("stretch").orderBy("extra", "id", "copy")
+    dealt = rows.withColumn("own", stretch).select("doc_id", "copy", "text", F.inline(copies))
+    order = Window.partitionBy("stretch").orderBy("extra", "doc_id", "copy")
     return dealt.withColumn("place", F.row_number().over(order)).withColumn(
         "next_text", F.coalesce(F.lead("text").over(order), F.lit("")))
 
@@ -76,50 +83,59 @@ def fingerprint_neighbours(documents: DataFrame) -> DataFrame:
 
     The edited text has its last quarter replaced by the start of the next document's text. Returns ``doc_id``,
     ``n_chars``, ``edited_sha256``, ``fingerprint`` and ``edited_fingerprint`` (sorted integers, position
-    times 65,536 plus sample), ``near_edited`` and ``near_next``. One row per input row; a null text counts as empty; rows
-    without an id come first in the order, repeated ids follow one another by text; other columns are ignored.
+    times 65,536 plus sample), ``near_edited`` and ``near_next``. One row per input row; a null text counts as
+    empty; a text without words has an empty fingerprint, and two such texts are alike; rows without an id come
+    first in the order, repeated ids follow one another by text; other columns are ignored.
     """
     ordered = in_order(documents)
-    n = F.length("text")
-    quarter = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    texts = ordered.select("stretch", "place", "extra", "doc_id", "text", n.cast("long").alias("n_chars"),
-                           edited.alias("edited"))
-    row = ["stretch", "place", "is_edited"]
-    words = (texts.select("stretch", "place", F.posexplode(F.array("text", "edited")).alias("is_edited", "text"))
-             .select(*row, F.explode(F.split("text", r"\s+")).alias("word")).select(*row, F.xxhash64("word").alias("word")))
-    slot, sample = weighted_sample(F.col("word"), F.col("weight"))
-    won = (words.groupBy(*row, "word").agg(F.count(F.lit(1)).alias("weight"))
-           .select(*row, slot.alias("slot"), sample.alias("sample")).groupBy(*row, "slot").agg(F.min("sample").alias("sample")))
-    # A sample also stands beside the document before, so that neighbours meet position by position.
-    roles = F.when(F.col("is_edited") == 1, F.array(_role("place", "edited"))).otherwise(
-        F.array(_role("place", "own"), _role(F.col("place") - 1, "following")))
-    short = F.col("sample").bitwiseAND(F.lit(0xFFFF)).cast("int")
-    met = won.select("stretch", "slot", short.alias("sample"), F.inline(roles)).groupBy("stretch", "of", "slot").agg(
-        *[F.max(F.when(F.col("role") == role, F.col("sample"))).alias(role) for role in ("own", "edited", "following")])
-    packed = [F.array_sort(F.collect_list(F.shiftleft("slot", 16).bitwiseOR(F.col(role)))).alias(name)
-              for role, name in (("own", "fingerprint"), ("edited", "edited_fingerprint"))]
-    prints = met.groupBy("stretch", F.col("of").alias("place")).agg(
-        *packed, _likeness("own", "edited").alias("near_edited"), _likeness("own", "following").alias("near_next"))
-    about = texts.where("not extra").select("stretch", "place", "doc_id", "n_chars",
-                                            F.sha2("edited", 256).alias("edited_sha256"))
-    return about.join(prints, ["stretch", "place"]).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-
-
-def _role(place: str | Column, role: str) -> Column:
-    return F.struct((F.col(place) if isinstance(place, str) else place).alias("of"), F.lit(role).alias("role"))
-
-
-def _likeness(a: str, b: str) -> Column:
+    kept = F.length("text") - F.floor(F.length("text") / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), kept),
+                      F.substring("next_text", F.lit(1), F.length("text") - kept))
+    # Words before the cut are the same in both texts, so they are split and counted once.
+    shared = F.length(F.regexp_extract(F.substring("text", F.lit(1), kept), r"(?s)^.*\s", 0))
+    texts = ordered.select("stretch", "place", "text", edited.alias("edited"), shared.alias("shared"))
+    rest = F.lit((1 << 31) - 1)
+    parts = F.array(_part(F.substring("text", F.lit(1), F.col("shared")), 1, 1),
+                    _part(F.substring("text", F.col("shared") + 1, rest), 1, 0),
+                    _part(F.substring("edited", F.col("shared") + 1, rest), 0, 1))
+    words = (texts.select("stretch", "place", F.inline(parts))
+             .select("stretch", "place", "own", "edited", F.explode(F.split("part", r"\s+")).alias("word"))
+             .where("word != ''").select("stretch", "place", "own", "edited", F.xxhash64("word").alias("word"))
+             .groupBy("stretch", "place", "word").agg(F.sum("own").alias("own"), F.sum("edited").alias("edited")))
+    slot, own, changed = weighted_samples(F.col("word"), F.col("own"), F.col("edited"))
+    won = (words.select("stretch", "place", slot.alias("slot"), own.alias("own"), changed.alias("edited"))
+           .groupBy("stretch", "place", "slot").agg(F.min("own").alias("own"), F.min("edited").alias("edited")))
+    prints = won.groupBy("stretch", "place").agg(*[
+        F.array_sort(F.collect_list(F.shiftleft("slot", 16).bitwiseOR(
+            F.col(role).bitwiseAND(F.lit(0xFFFF)).cast("int")))).alias(role) for role in ("own", "edited")])
+    about = ordered.select("stretch", "place", "extra", "doc_id", F.length("text").cast("long").alias("n_chars"),
+                           F.sha2(edited, 256).alias("edited_sha256"))
+    none = F.array().cast("array<int>")
+    found = about.join(prints, ["stretch", "place"], "left").withColumns(
+        {role: F.coalesce(role, none) for role in ("own", "edited")})
+    following = F.lead("own").over(Window.partitionBy("stretch").orderBy("place"))
+    return found.withColumn("following", F.coalesce(following, none)).where("not extra").select(
+        "doc_id", "n_chars", "edited_sha256", F.col("own").alias("fingerprint"),
+        F.col("edited").alias("edited_fingerprint"), likeness("own", "edited").alias("near_edited"),
+        likeness("own", "following").alias("near_next"))
+
+
+def _part(text: Column, own: int, edited: int) -> Column:
+    return F.struct(text.alias("part"), F.lit(own).alias("own"), F.lit(edited).alias("edited"))
+
+
+def likeness(a: str, b: str) -> Column:
     """Share of equal positions among those filled in either of two fingerprints."""
-    equal = F.count(F.when(F.col(a) == F.col(b), 1))
-    return equal / F.greatest(F.count(F.coalesce(a, b)), F.lit(1))
+    def filled(name: str) -> Column:
+        return F.transform(name, lambda x: F.shiftright(x, 16))
+
+    either = F.size(F.array_union(filled(a), filled(b)))
+    return F.when(either == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / either)
 
 
 def as_text(fingerprint: Column) -> Column:
     """Six hexadecimal digits per filled position: two for the position, four for its sample."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), 6, "0")), "")
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 6, "0")), ""))
 
 
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
