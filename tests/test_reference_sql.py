@@ -37,6 +37,7 @@ JOBS = {
     "late_arrivals_monthly": data_quality.late_arrivals_monthly_job,
     "file_quality_report": data_quality.file_quality_report_job,
     "admission_change_log": data_quality.admission_change_log_job,
+    "revenue_restatements": data_quality.revenue_restatements_job,
     "access_audit": audit.access_audit_job, "audit_events_clean": audit.audit_events_clean_job,
     "audit_user_daily_activity": audit.audit_user_daily_activity_job,
     "audit_table_popularity": audit.audit_table_popularity_job,

@@ -1,12 +1,13 @@
 """Data-quality reports on landed admissions: rule counts, quarantine, per-file problems, spelling
-variants, late arrivals and the change log of re-sent admissions."""
+variants, late arrivals, the change log of re-sent admissions and how they restate monthly revenue."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import canonical_department, month_start
+from wardflow.functions.money import money
 from wardflow.operators.dedup import earliest_per_key
 from wardflow.operators.quality import failed_rules, passes_all, rule_counts
 from wardflow.operators.sequence import Scan, keyed_scan
@@ -117,6 +118,42 @@ def admission_change_log(admissions: DataFrame) -> DataFrame:
                     changed.alias("changed_columns")))
 
 
+def revenue_restatements(admissions: DataFrame) -> DataFrame:
+    """Admissions and revenue of each admission month as known at the end of that and every later month.
+
+    A version of an admission counts from the month it landed in until the month its next version lands. Both
+    events are summed per month first, so the running totals go over a few rows per admission month. Months
+    without an admission are left out; revenue is NULL where no charges are known.
+    """
+    landed = F.trunc(utc_date("landed_at"), "month")
+    arrival = Window.partitionBy("admission_id").orderBy("landed_at", "source_file")
+    versions = (admissions.select("admission_id", "patient_id", "admission_date", "total_charges", "landed_at",
+                                  "source_file", landed.alias("since"))
+                .withColumn("until", F.lead("since").over(arrival))
+                .filter(F.col("patient_id").isNotNull() & F.col("admission_date").isNotNull())
+                .withColumn("admission_month", F.trunc("admission_date", "month")))
+    events = F.array(*[F.struct(F.greatest(month, "admission_month").alias("known_month"), F.lit(sign).alias("sign"))
+                       for month, sign in (("since", 1), ("until", -1))])
+    changes = (versions.filter(~F.col("until").eqNullSafe(F.col("since")))
+               .withColumn("ends", F.col("until").isNotNull())
+               .select("admission_month", "total_charges", "ends", F.inline(events))
+               .filter(F.col("ends") | (F.col("sign") == 1))
+               .groupBy("admission_month", "known_month")
+               .agg(F.sum("sign").alias("admissions"), F.sum(money("total_charges") * F.col("sign")).alias("revenue"),
+                    F.sum(F.when(F.col("total_charges").isNotNull(), F.col("sign"))).alias("charged")))
+    newest = admissions.agg(F.trunc(utc_date(F.max("landed_at")), "month")).scalar()
+    months = (changes.select("admission_month").distinct().withColumn("newest", newest)
+              .filter("admission_month <= newest")
+              .select("admission_month", F.explode(F.sequence(
+                  "admission_month", "newest", F.expr("INTERVAL 1 MONTH"))).alias("known_month")))
+    so_far = Window.partitionBy("admission_month").orderBy("known_month")
+    totals = months.join(changes, ["admission_month", "known_month"], "left").select(
+        "admission_month", "known_month", *[F.sum(c).over(so_far).alias(c) for c in ("admissions", "revenue", "charged")])
+    return totals.filter("admissions > 0").select(
+        "admission_month", "known_month", "admissions",
+        F.when(F.col("charged") > 0, F.col("revenue")).cast("decimal(18,2)").alias("revenue"))
+
+
 # -- jobs ----------------------------------------------------------------------------------------
 
 def quality_rule_counts_job(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
@@ -147,3 +184,7 @@ def file_quality_report_job(spark: SparkSession, data_dir: str, as_of: str | Non
 
 def admission_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return admission_change_log(read_raw(spark, data_dir, "admissions"))
+
+
+def revenue_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_restatements(read_raw(spark, data_dir, "admissions"))
