@@ -124,6 +124,14 @@ def test_secrets_equal_a_search_by_regular_expressions(spark):
     assert masked[1] == "[SECRET] [SECRET]" and masked[5] == "[SECRET]" and len(masked) == len(texts)
 
 
+def test_tokens_behind_an_equals_sign_are_secrets(spark):
+    token = "Zk4" + "q9TfW2" * 4  # made up
+    texts = [f"AWS_SECRET_ACCESS_KEY={token}", f"DB_PASS={token[1:]}", f"see https://x.org/?sig={token[2:]}&page=1"]
+    docs = spark.createDataFrame([(i, t, "en", f"s{i}", 0) for i, t in enumerate(texts)], SCHEMA.split(", ids")[0])
+    masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
+    assert masked == {0: "AWS_SECRET_ACCESS_KEY=[SECRET]", 1: "DB_PASS=[SECRET]", 2: "see https://x.org/?sig=[SECRET]&page=1"}
+
+
 def test_fingerprints_estimate_weighted_similarity(documents, rows):
     found = weighted_fingerprint.fingerprint_neighbours(documents).collect()
     assert len(found) == len(rows)

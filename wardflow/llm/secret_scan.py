@@ -23,7 +23,7 @@ KINDS = {
 # Further tokens, reported only when one owner alone has them: 20 or more characters of the alphabet used for
 # keys, among them a digit, a lower-case and an upper-case letter.
 OWNED = "owned"
-OWNED_PATTERN = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
+OWNED_PATTERN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
                  r"[A-Za-z0-9+/_-]{20,}")
 MASK = "[SECRET]"
 
