@@ -114,11 +114,12 @@ def test_secrets_equal_a_search_by_regular_expressions(spark):
     key = "Zk4" + "q9TfW2" * 4  # all keys here are made up
     texts = ['é token = "abcdefgh12" and PASSWORD:short', "AKIA" + "Q7" * 8 + " " + "0f" * 20, f"x {key} y", None, "",
              f"secret={'0a' * 16}", f"x {'Shared1' * 4} y", f"z {'Shared1' * 4}"]
+    texts += [f"{i} {'Shared1' * 4}" for i in range(8, 8 + secret_scan.FEW_OWNERS)]
     docs = spark.createDataFrame([(i, t, "en", f"s{i}", 0) for i, t in enumerate(texts)], SCHEMA.split(", ids")[0])
     listed = {r["doc_id"]: r["found"] for r in secret_scan.scan(docs).select(
         "doc_id", secret_scan._listed(F.col("spans")).alias("found")).collect()}
     assert listed == {0: "assign:2:21", 1: "access:0:20,hex:21:61", 2: f"owned:2:{2 + len(key)}", 3: "", 4: "",
-                      5: "assign:0:39,hex:7:39", 6: "", 7: ""}
+                      5: "assign:0:39,hex:7:39", **dict.fromkeys(range(6, len(texts)), "")}
     masked = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
     assert masked[0] == 'é [SECRET]" and PASSWORD:short' and masked[2] == "x [SECRET] y" and masked[6] == texts[6]
     assert masked[1] == "[SECRET] [SECRET]" and masked[5] == "[SECRET]" and len(masked) == len(texts)
@@ -132,6 +133,16 @@ def test_tokens_behind_an_equals_sign_are_secrets(spark):
     assert masked == {0: "AWS_SECRET_ACCESS_KEY=[SECRET]", 1: "DB_PASS=[SECRET]", 2: "see https://x.org/?sig=[SECRET]&page=1"}
 
 
+def test_tokens_held_by_few_are_secrets_and_widely_copied_ones_are_not(spark):
+    live, moved, example = ("Zk4" + part * 4 for part in ("q9TfW2", "m3RbX8", "d5HcL7"))  # all made up
+    many = secret_scan.FEW_REPOSITORIES + 1
+    texts = [(f"a {live}", f"s{i}") for i in range(many)] + [(f"b {moved}", "s1"), (f"c {moved}", "s2")]
+    texts += [(f"{i} {example}", "s1") for i in range(many)]
+    docs = spark.createDataFrame([(i, t, "en", s, 0) for i, (t, s) in enumerate(texts)], SCHEMA.split(", ids")[0])
+    masked = [r["text"] for r in secret_scan.mask_secrets(docs).orderBy("doc_id").collect()]
+    assert masked == ["a [SECRET]"] * many + ["b [SECRET]", "c [SECRET]"] + [t for t, _ in texts[-many:]]
+
+
 def test_fingerprints_estimate_weighted_similarity(documents, rows):
     found = weighted_fingerprint.fingerprint_neighbours(documents).collect()
     assert len(found) == len(rows)

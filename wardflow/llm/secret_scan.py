@@ -1,9 +1,9 @@
 """Secret scan with ownership frequency over the whole corpus.
 
 Patterns find candidates in every text. The hash of each value is counted over the distinct repositories and
-owners that hold it. A value that several owners hold was copied around, like an example key from some
-documentation. A value that looks random and belongs to one owner alone is probably a live credential, even
-where no name such as ``token`` stands before it.
+owners that hold it. A value that many of either hold was copied around, like an example key from some
+documentation. A value that looks random and is held by few is probably a live credential, even where no name
+such as ``token`` stands before it.
 """
 
 from __future__ import annotations
@@ -20,11 +20,15 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-# Further tokens, reported only when one owner alone has them: 20 or more characters of the alphabet used for
+# Further tokens, reported only when few hold them: 20 or more characters of the alphabet used for
 # keys, among them a digit, a lower-case and an upper-case letter.
 OWNED = "owned"
 OWNED_PATTERN = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
                  r"[A-Za-z0-9+/_-]{20,}")
+# A token in more repositories or with more owners than this was copied around. A live one may well stand in several
+# files and reach another owner or two; masking an example costs less than letting a credential through.
+FEW_REPOSITORIES = 20
+FEW_OWNERS = 3
 MASK = "[SECRET]"
 
 SPAN = "struct<start:int,kind:int,end:int,value:bigint>"
@@ -66,22 +70,25 @@ def candidates(text: Column) -> Column:
 def scan(documents: DataFrame, repository: str = "doc_id", owner: str = "source") -> DataFrame:
     """Secrets in every text, told apart by who holds them.
 
-    Returns ``doc_id``, ``text_hash`` and ``spans``: an array of (start, kind, end, value, owners), where ``kind``
-    indexes ``KINDS`` and then ``owned``, ``value`` is a hash and ``owners`` is the number of distinct owners of that
-    value. Spans of the named kinds are always kept, ``owned`` ones only with a single owner. ``repository`` and
-    ``owner`` name the columns that tell where a document comes from; a null counts as one unknown owner. One row
-    per input row, repeated ids included; a null text counts as empty; other columns are ignored.
+    Returns ``doc_id``, ``text_hash`` and ``spans``: an array of (start, kind, end, value, owners, repositories), where
+    ``kind`` indexes ``KINDS`` and then ``owned``, ``value`` is a hash, and the last two are the numbers of distinct
+    owners and repositories that hold that value. Equal texts count once, with the first repository that has them.
+    Spans of the named kinds are always kept, ``owned`` ones only with at most ``FEW_REPOSITORIES`` and ``FEW_OWNERS``.
+    ``repository`` and ``owner`` name the columns that tell where a document comes from; a null counts as one unknown
+    owner. One row per input row, repeated ids included; a null text counts as empty; other columns are ignored.
     """
     found = settle(documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), candidates(F.col("text")).alias("spans")),
         "secret-candidates")
-    each = found.select("row", "repository", "owner", F.explode("spans").alias("span"))
-    holders = grouped_apart(each.withColumn("value", F.col("span.value")), ["value"],
-                            F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
-    judged = each.withColumn("value", F.col("span.value")).join(holders, "value").where(
-        (F.col("span.kind") < len(KINDS)) | (F.col("owners") == 1))
+    each = found.select("row", "text_hash", "repository", "owner", F.explode("spans").alias("span")).withColumn(
+        "value", F.col("span.value"))
+    texts = each.groupBy("value", "text_hash").agg(F.min(F.struct("repository", "owner")).alias("holder"))
+    holders = grouped_apart(texts, ["value"], F.countDistinct("holder.repository").alias("repositories"),
+                            F.countDistinct("holder.owner").alias("owners"))
+    few = (F.col("repositories") <= FEW_REPOSITORIES) & (F.col("owners") <= FEW_OWNERS)
+    judged = each.join(holders, "value").where((F.col("span.kind") < len(KINDS)) | few)
     spans = judged.groupBy(F.col("row").alias("of")).agg(F.array_sort(F.collect_list(F.struct(
         "span.start", "span.kind", "span.end", "value", "owners", "repositories"))).alias("judged"))
     return found.join(spans, F.col("row") == F.col("of"), "left").select(
