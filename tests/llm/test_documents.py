@@ -161,6 +161,17 @@ def test_fingerprints_estimate_weighted_similarity(documents, rows):
     assert same[3] == same[30] and same[32] == same[33] and same[1] != same[5]
 
 
+def test_frequent_words_count_by_their_weight_at_every_position(spark):
+    shared = " ".join(f"w{i}" for i in range(100))
+    texts = [shared + " x" * 900, shared + " x" * 100, "x " * 900 + " ".join(f"a{i}" for i in range(100)),
+             "x " * 900 + " ".join(f"b{i}" for i in range(100))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in weighted_fingerprint.fingerprint_neighbours(docs).collect()}
+    assert all(len(r["fingerprint"]) == weighted_fingerprint.SLOTS for r in found.values())
+    assert found[0]["near_next"] == pytest.approx(200 / 1000, abs=0.12)
+    assert found[2]["near_next"] == pytest.approx(900 / 1100, abs=0.12)
+
+
 def test_languages_are_told_apart_and_unreadable_text_is_not(spark):
     german = "der die das und alte Stadt liegt unter grauem Stein mit langsamem Regen während Boote".split()
     rows = [(i, " ".join(random.Random(i).choices(german if i % 2 else WORDS, k=12)), "de" if i % 2 else "en")

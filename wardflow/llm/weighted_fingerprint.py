@@ -1,9 +1,9 @@
 """Document fingerprints by consistent weighted sampling.
 
-A document is a set of words weighted by their counts. For each word, random numbers drawn from a hash of
-the word (two gamma, one uniform) decide how soon it is sampled at its weight. The word sampled first fills a
-position of the fingerprint. Two documents agree at a position with a probability equal to their generalised
-Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
+A document is a set of words weighted by their counts. For each word and each position of the fingerprint,
+random numbers drawn from a hash of both (two gamma, one uniform) decide how soon the word is sampled at its
+weight. The word sampled first fills the position. Two documents agree at a position with a probability equal
+to their generalised Jaccard similarity: the sum of the smaller weights over the sum of the larger ones.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.common import read_documents
 
-# A hash deals the words over the positions of a fingerprint, and each word competes for its own position
-# only: one draw per word instead of one per word and position. Positions that no word falls into stay empty.
 SLOTS = 128
 LOWEST = -(1 << 63)
+# The smallest sample of a text of n words exceeds x / n with probability exp(-x). Larger samples can't win in
+# practice (once in 10^14 positions at this value), so they are dropped before the winners are looked for.
+REACH = 32
+# A text and its edited text, whose words are counted side by side.
+ROLES = ("own", "edited")
 
 
 def _uniform(bits: Column, shift: int) -> Column:
@@ -24,29 +27,35 @@ def _uniform(bits: Column, shift: int) -> Column:
     return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << 21) - 1)) + 0.5) / (1 << 21)
 
 
-def weighted_samples(word: Column, weight: Column, other: Column) -> tuple[Column, Column, Column]:
-    """The slot of a word and its samples there at two weights: the smallest sample wins the slot.
+def weighted_samples(words: DataFrame) -> DataFrame:
+    """Samples of every word at every position for two weights: the smallest sample of a text wins the position.
 
     With r and c from Gamma(2, 1) and b uniform, the weight is lowered to the grid point
     ``exp(r * (t - b))`` with ``t = floor(ln(weight) / r + b)``, and the word is sampled at
     ``c / exp(r * (t - b + 1))``. The upper bits of the result hold the logarithm of that, the lower ones
     stand for the word and its ``t``. Equal weights and, mostly, close ones give the same ``t``. A weight of
     zero has no sample (null).
+
+    A sample is at least ``c * exp(-r)`` over the weight. As ``exp(-r)`` is a product of uniform numbers and
+    ``-ln(x) >= 2 * (1 - x) / (1 + x)``, samples beyond ``limit`` over the weight are dropped without a logarithm.
     """
-    one, two = F.xxhash64(word, F.lit(0)), F.xxhash64(word, F.lit(1))
-    r = -F.log(_uniform(one, 0) * _uniform(one, 21))
-    c = -F.log(_uniform(two, 0) * _uniform(two, 21))
-    b = _uniform(two, 42)
-
-    def sample(weight: Column) -> Column:
-        t = F.floor(F.log(weight) / r + b)
-        log = F.log(c) - r * (t - b + 1)
+    word, slot = F.col("word"), F.col("slot")
+    one, two = F.xxhash64(word, slot), F.xxhash64(slot, word)
+    grid, height = _uniform(one, 0) * _uniform(one, 21), _uniform(two, 0) * _uniform(two, 21)
+    spread = words.withColumns({"log_own": F.log("own"), "log_edited": F.log("edited")}).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"))
+    near = spread.where(2 * (1 - height) * grid <= F.col("limit") * (1 + height))
+    # One step per level, so that no number is computed anew for each of its uses.
+    steps = near.withColumns({"r": -F.log(grid), "log_c": F.log(-F.log(height)), "b": _uniform(two, 42)})
+    steps = steps.withColumns({f"t_{role}": F.floor(F.col(f"log_{role}") / F.col("r") + F.col("b")) for role in ROLES})
+
+    def sample(role: str) -> Column:
+        log = F.col("log_c") - F.col("r") * (F.col(f"t_{role}") - F.col("b") + 1)
         rank = F.greatest(F.lit(0), F.least(F.lit((1 << 30) - 1), (log + 192) * (1 << 22))).cast("long")
-        return F.when(weight > 0, F.shiftleft(rank, 32).bitwiseOR(F.xxhash64(word, t).bitwiseAND(F.lit((1 << 32) - 1))))
+        mark = F.xxhash64(word, slot, f"t_{role}").bitwiseAND(F.lit((1 << 32) - 1))
+        return F.when(F.col(role) > 0, F.shiftleft(rank, 32).bitwiseOR(mark)).alias(role)
 
-    slot = F.shiftrightunsigned(one, 42).bitwiseAND(F.lit(SLOTS - 1)).cast("int")
-    first = sample(weight)
-    return slot, first, F.when(other == weight, first).otherwise(sample(other))
+    return steps.select("stretch", "place", "slot", *map(sample, ROLES))
 
 
 def in_order(documents: DataFrame) -> DataFrame:
@@ -95,24 +104,33 @@ def fingerprint_neighbours(documents: DataFrame) -> DataFrame:
     shared = F.length(F.regexp_extract(F.substring("text", F.lit(1), kept), r"(?s)^.*\s", 0))
     texts = ordered.select("stretch", "place", "text", edited.alias("edited"), shared.alias("shared"))
     rest = F.lit((1 << 31) - 1)
-    parts = F.array(_part(F.substring("text", F.lit(1), F.col("shared")), 1, 1),
-                    _part(F.substring("text", F.col("shared") + 1, rest), 1, 0),
-                    _part(F.substring("edited", F.col("shared") + 1, rest), 0, 1))
-    words = (texts.select("stretch", "place", F.inline(parts))
-             .select("stretch", "place", "own", "edited", F.explode(F.split("part", r"\s+")).alias("word"))
-             .where("word != ''").select("stretch", "place", "own", "edited", F.xxhash64("word").alias("word"))
-             .groupBy("stretch", "place", "word").agg(F.sum("own").alias("own"), F.sum("edited").alias("edited")))
-    slot, own, changed = weighted_samples(F.col("word"), F.col("own"), F.col("edited"))
-    won = (words.select("stretch", "place", slot.alias("slot"), own.alias("own"), changed.alias("edited"))
-           .groupBy("stretch", "place", "slot").agg(F.min("own").alias("own"), F.min("edited").alias("edited")))
+    pieces = {"both": F.substring("text", F.lit(1), F.col("shared")), "old": F.substring("text", F.col("shared") + 1, rest),
+              "new": F.substring("edited", F.col("shared") + 1, rest)}
+    split = texts.select("stretch", "place", *[F.split(piece, r"\s+").alias(name) for name, piece in pieces.items()])
+
+    def least_words(name: str) -> Column:
+        """The number of words of a text, or up to four less: empty ones may begin and end both of its pieces."""
+        return F.greatest(F.size("both") + F.size(name) - 4, F.lit(1))
+
+    # Sizes are taken before the rows multiply, or every word would carry the lists of its text along.
+    sized = split.select("stretch", "place", least_words("old").alias("own_size"), least_words("new").alias("edited_size"),
+                         F.array(_part("both", 1, 1), _part("old", 1, 0), _part("new", 0, 1)).alias("parts"))
+    words = (sized.select("stretch", "place", "own_size", "edited_size", F.inline("parts"))
+             .select("stretch", "place", "own_size", "edited_size", "own", "edited", F.explode("part").alias("word"))
+             .where("word != ''").withColumn("word", F.xxhash64("word"))
+             .groupBy("stretch", "place", "word", "own_size", "edited_size")
+             .agg(F.sum("own").alias("own"), F.sum("edited").alias("edited")))
+    limit = REACH * F.greatest(F.col("own") / F.col("own_size"), F.col("edited") / F.col("edited_size"))
+    won = (weighted_samples(words.select("stretch", "place", "word", *ROLES, limit.alias("limit")))
+           .groupBy("stretch", "place", "slot").agg(*[F.min(role).alias(role) for role in ROLES]))
     prints = won.groupBy("stretch", "place").agg(*[
         F.array_sort(F.collect_list(F.shiftleft("slot", 16).bitwiseOR(
-            F.col(role).bitwiseAND(F.lit(0xFFFF)).cast("int")))).alias(role) for role in ("own", "edited")])
+            F.col(role).bitwiseAND(F.lit(0xFFFF)).cast("int")))).alias(role) for role in ROLES])
     about = ordered.select("stretch", "place", "extra", "doc_id", F.length("text").cast("long").alias("n_chars"),
                            F.sha2(edited, 256).alias("edited_sha256"))
     none = F.array().cast("array<int>")
     found = about.join(prints, ["stretch", "place"], "left").withColumns(
-        {role: F.coalesce(role, none) for role in ("own", "edited")})
+        {role: F.coalesce(role, none) for role in ROLES})
     following = F.lead("own").over(Window.partitionBy("stretch").orderBy("place"))
     return found.withColumn("following", F.coalesce(following, none)).where("not extra").select(
         "doc_id", "n_chars", "edited_sha256", F.col("own").alias("fingerprint"),
@@ -120,8 +138,8 @@ def fingerprint_neighbours(documents: DataFrame) -> DataFrame:
         likeness("own", "following").alias("near_next"))
 
 
-def _part(text: Column, own: int, edited: int) -> Column:
-    return F.struct(text.alias("part"), F.lit(own).alias("own"), F.lit(edited).alias("edited"))
+def _part(words: str, own: int, edited: int) -> Column:
+    return F.struct(F.col(words).alias("part"), F.lit(own).alias("own"), F.lit(edited).alias("edited"))
 
 
 def likeness(a: str, b: str) -> Column:
