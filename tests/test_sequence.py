@@ -97,12 +97,13 @@ def test_care_episodes_match_brute_force_for_any_block_size(spark):
             episodes[-1].append(r)
             if r[4] is not None:
                 latest = r[4] if latest is None else max(latest, r[4])
-        for e in episodes:
+        for number, e in enumerate(episodes, 1):
             ends = [r[4] for r in e if r[4] is not None]
-            expected.add((p, e[0][3], max(ends) if ends else None, len(e)))
+            expected.add((p, number, e[0][3], max(ends) if ends else None, len(e)))
+    assert len({(p, start) for p, _, start, _, _ in expected}) < len(expected)  # some episodes start on one day
     df = spark.createDataFrame(rows, "admission_id long, patient_id long, department string, admission_date date, "
                                      "discharge_date date, total_charges double")
     for block in (1, 3, 1 << 16):
-        got = {(r["patient_id"], r["episode_start"], r["episode_end"], r["admissions"])
+        got = {(r["patient_id"], r["episode"], r["episode_start"], r["episode_end"], r["admissions"])
                for r in care_episodes(df, id_block=block).collect()}
         assert got == expected

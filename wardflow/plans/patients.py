@@ -156,7 +156,7 @@ def care_episodes(silver: DataFrame, gap_days: int = 1, id_block: int = 1 << 16)
 
     In (admission_date, admission_id) order, an admission continues the current episode when it
     starts at most ``gap_days`` after the latest discharge seen so far in the episode; otherwise it
-    opens a new one. Discharges of earlier episodes all lie before the current episode's start, so
+    opens a new one. Episodes count from 1 per patient; two of them may start on one day. Discharges of earlier episodes all lie before the current episode's start, so
     the latest discharge over *all* earlier admissions of the patient decides the same way.
 
     One bucketed pass, balanced for a hot patient: buckets are (admission day, block of ids), so
@@ -199,7 +199,7 @@ def care_episodes(silver: DataFrame, gap_days: int = 1, id_block: int = 1 << 16)
                  F.count(F.lit(1)).alias("admissions"),
                  F.array_sort(F.collect_set("department")).alias("departments"),
                  money_sum("total_charges").alias("charges"))
-            .drop("__episode"))
+            .withColumnRenamed("__episode", "episode").withColumn("episode", F.col("episode").cast("int")))
 
 
 def vitals_pressure_readings(vitals: DataFrame) -> DataFrame:

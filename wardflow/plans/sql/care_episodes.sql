@@ -11,7 +11,7 @@ WITH latest AS (
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM silver),
 b AS (SELECT *, CASE WHEN mx IS NULL OR admission_date > mx + 1 THEN 1 ELSE 0 END AS s FROM o),
 n AS (SELECT *, sum(s) OVER (PARTITION BY patient_id ORDER BY admission_date, admission_id ROWS UNBOUNDED PRECEDING) AS eid FROM b)
-SELECT patient_id, min(admission_date) AS episode_start, max(discharge_date) AS episode_end, count(*) AS admissions,
+SELECT patient_id, CAST(eid AS INTEGER) AS episode, min(admission_date) AS episode_start, max(discharge_date) AS episode_end, count(*) AS admissions,
        coalesce(list_sort(list(DISTINCT department) FILTER (WHERE department IS NOT NULL)), []) AS departments,
        CAST(sum(CAST(total_charges AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS charges
 FROM n GROUP BY patient_id, eid
