@@ -228,6 +228,34 @@ def test_only_the_first_of_nearly_equal_lines_stays(spark):
     assert kept == {1: (f"{line}\nshort\nshort", 0), 2: ("own text of two, long enough", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0)}
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_kept_lines_equal_a_comparison_of_all_lines(spark, edits):
+    """Large groups of variants of one line: some differ in a character, some in a whole word, some in their length."""
+    draw, base = random.Random(edits), "The committee met on 12 May 2019 in the old town hall."
+    lines = [base]
+    for i in range(160):
+        line = draw.choice([base, base, "aaaa" * 6, lines[-1]])
+        at = draw.randrange(len(line))
+        lines.append(draw.choice([line[:at] + draw.choice("xyz ") + line[at + 1:], line[:at] + line[at + 1:], line[:at] + "é" + line[at:],
+                                  line[:at] + _text(i, 1) + line[at + 5:], _text(i, 9)]))
+    draw.shuffle(lines)
+    docs = [(i, "\n".join(lines[i * 7:i * 7 + 7]), "", "", 0) for i in range(-(-len(lines) // 7))]
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+        return row[-1]
+
+    stay = [len(line) < 20 or all(len(other) < 20 or distance(line, other) > edits for other in lines[:i]) for i, line in enumerate(lines)]
+    expected = {i: "\n".join(line for line, kept in zip(lines[i * 7:i * 7 + 7], stay[i * 7:i * 7 + 7]) if kept) for i in range(len(docs))}
+    found = line_dedup.without_repeats(spark.createDataFrame(docs, SCHEMA.split(", ids")[0]), edits)
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+    assert 20 < sum(stay) < 120
+
+
 def test_surrogates_keep_type_format_and_identity(spark):
     # The people, numbers and addresses are made up.
     text = ("Alice Walker met Mr. Walker and Иван Петров. Call (743) 555-3824 or 743-555-3824, card 4111 1111 1111 1111, "

@@ -8,6 +8,8 @@ bit-parallel edit distance over the few diagonals that matter decides.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from wardflow.llm.common import DOCUMENT_COLUMNS, grouped_apart, read_documents,
 MAX_EDITS = 1
 # Shorter lines say too little to count as copied; they always stay.
 MIN_CHARS = 20
+# Up to so many lines that share a segment are compared pair by pair; larger groups are split further first.
+FEW = 4
 # Characters that the edit distance reads before it looks whether to go on.
 STRETCH = 64
 
@@ -93,53 +97,101 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     return F.when(F.abs(apart) > edits, False).otherwise(F.getbit(reached, diagonal) == 1)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Lines long enough to compare, with their place: (document id, hash of its text, line number)."""
     split = documents.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document"),
                              F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return split.where(F.length("line") >= MIN_CHARS).select(
+    return split.where(F.length("line") >= min_chars).select(
         F.struct("document", "number").alias("place"), F.xxhash64("line").alias("hash"), "line")
 
 
-def first_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def _narrowed(entries: DataFrame, edits: int) -> DataFrame:
+    """Give every entry the keys of one more shared segment, and take that segment out of its ``rest``."""
+    cases = F.lit(None)
+    for shorter in range(edits + 1):
+        pieces = [F.struct(F.xxhash64("key", F.lit(part), segment).alias("key"), rest.alias("rest"),
+                           (F.col("own") & F.lit(not shift)).alias("own"))
+                  for part, shift, segment, rest, _ in _segments(F.col("rest"), F.length("rest"), edits, shorter)]
+        cases = F.when(F.col("shorter") == shorter, F.array(*pieces)).otherwise(cases)
+    return entries.select("hash", "place", "shorter", F.explode(cases).alias("piece")).select("hash", "place", "shorter", "piece.*")
+
+
+def _settle_crowds(texts: DataFrame, edits: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Near copies among lines of which many share segments, without pairing all of them.
+
+    As long as more than ``FEW`` lines share a key, the rest of each line is cut into segments again. A group so either
+    falls apart, or ends with lines that differ in a character or two. Those are all near each other, so the earliest
+    settles the others. With one edit each line keeps about one crowded key, however often it is cut.
+
+    Returns places of lines that an earlier one settles, and pairs of lines still to compare.
+    """
+    lengths = F.explode(F.array(*[F.lit(shorter) for shorter in range(edits + 1)])).alias("shorter")
+    entries = texts.select("hash", "place", F.col("line").alias("rest"), lengths).select(
+        "*", F.xxhash64(F.length("rest") - F.col("shorter")).alias("key"), (F.col("shorter") == 0).alias("own"))
+    near, pairs = [], []
+    left, short = F.length("rest"), F.length("rest") <= edits
+    while not entries.isEmpty():
+        entries = _narrowed(entries, edits)
+        groups = entries.groupBy("key").agg(
+            F.count(F.lit(1)).alias("lines"), F.min(F.when(F.col("own"), left)).alias("least"),
+            F.min(F.when(F.col("own"), F.col("place"))).alias("first_own"), F.min(F.when(short, F.col("place"))).alias("first_short"),
+            F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high and least is not null")
+        grouped = settle(entries.join(groups.drop("low", "high"), "key"), "line-crowds")
+        alike = grouped.where((F.col("lines") > FEW) & (F.col("least") <= edits))
+        earliest = F.when(F.col("own"), F.col("first_short")).otherwise(F.col("first_own"))
+        near.append(alike.where(short & (earliest < F.col("place"))).select("place"))
+        for members, others in ((grouped.where(F.col("lines") <= FEW), F.lit(True)), (alike, ~short)):
+            pairs.append(members.where("own").select("key", F.col("hash").alias("shorter")).join(
+                members.where(others).select("key", F.col("hash").alias("longer")), "key").where("shorter <> longer")
+                .select("shorter", "longer"))
+        entries = grouped.where((F.col("lines") > FEW) & (F.col("least") > edits)).select("hash", "place", "shorter", "key", "rest", "own")
+    return near, pairs
+
+
+def first_lines(documents: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``document`` and ``number`` of every compared line that no earlier equal or nearly equal line precedes.
 
     Lines are ordered by document id, hash of the text, and line number.
     """
     own, looked_up = segment_keys(F.col("line"), F.col("size"), edits)
-    distinct = settle(_lines(documents).withColumn("size", F.length("line")).groupBy("hash", F.hash("line").alias("check")).agg(
+    distinct = settle(_lines(documents, min_chars).withColumn("size", F.length("line")).groupBy("hash", F.hash("line").alias("check")).agg(
         F.min("place").alias("place"), F.first(own).alias("own"), F.first(looked_up).alias("looked_up")), "lines")
-    index = distinct.select(F.explode("own").alias("key"), F.col("hash").alias("shorter"))
-    probes = distinct.select(F.explode(F.concat("own", "looked_up")).alias("key"), F.col("hash").alias("longer"))
-    pairs = settle(index.join(probes, "key").where("shorter <> longer").select("shorter", "longer").distinct(),
-                   "line-pairs")
-    wanted = pairs.select(F.explode(F.array("shorter", "longer")).alias("hash")).distinct()
-    places = distinct.join(wanted, "hash").select("place")
-    texts = settle(_lines(documents).join(places, "place").select("hash", "place", "line"), "line-texts")
+    keys = distinct.select("hash", F.size("own").alias("n_own"), F.posexplode(F.concat("own", "looked_up")).alias("at", "key"))
+    groups = settle(keys.groupBy("key").agg(
+        F.count(F.lit(1)).alias("lines"), F.max(F.col("at") < F.col("n_own")).alias("indexed"),
+        F.min("hash").alias("shorter"), F.max("hash").alias("longer")).where("indexed and shorter <> longer"), "line-groups")
+    couples = groups.where("lines = 2").select("shorter", "longer")
+    crowded = keys.join(groups.where("lines > 2").select("key"), "key").select("hash").distinct()
+    wanted = couples.select(F.explode(F.array("shorter", "longer")).alias("hash")).withColumn("crowded", F.lit(False)).union(
+        crowded.withColumn("crowded", F.lit(True))).groupBy("hash").agg(F.max("crowded").alias("crowded"))
+    places = distinct.join(wanted, "hash").select("place", "crowded")
+    texts = settle(_lines(documents, min_chars).join(places, "place").select("hash", "place", "line", "crowded"), "line-texts")
+    settled, pairs = _settle_crowds(texts.where("crowded").select("hash", "place", "line"), edits)
     sides = [texts.select(F.col("hash").alias(side), F.col("place").alias(f"{side}_place"),
                           F.col("line").alias(f"{side}_line")) for side in ("shorter", "longer")]
-    near = (pairs.join(sides[0], "shorter").join(sides[1], "longer")
+    near = (functools.reduce(DataFrame.union, pairs, couples).distinct().join(sides[0], "shorter").join(sides[1], "longer")
             .where(within_edits(F.col("shorter_line"), F.col("longer_line"), edits))
-            .select(F.greatest("shorter_place", "longer_place").alias("place")).distinct())
+            .select(F.greatest("shorter_place", "longer_place").alias("place")))
+    near = functools.reduce(DataFrame.union, settled, near).distinct()
     return distinct.join(near, "place", "left_anti").select("place.document", "place.number")
 
 
-def without_repeats(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def without_repeats(documents: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Every document with its repeated lines taken out.
 
     Returns the columns of documents, ``n_chars`` counted anew where lines went, and ``n_lines`` and
-    ``n_removed``. Only the first of several equal or nearly equal lines stays; lines under ``MIN_CHARS``
+    ``n_removed``. Only the first of several equal or nearly equal lines stays; lines under ``min_chars``
     characters always stay. A null text stays null. Rows equal in id and text are one document to this
     operator and keep the same lines. No row is dropped, even if no line is left; other columns are ignored.
     """
-    first = first_lines(documents, edits)
+    first = first_lines(documents, edits, min_chars)
     words = first.groupBy("document", F.floor(F.col("number") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("number") % 64)).alias("bits"))
     kept = words.groupBy("document").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("kept"))
 
     def stays(line: Column, number: Column) -> Column:
         bits = F.coalesce(F.element_at("kept", F.floor(number / 64).cast("int")), F.lit(0).cast("long"))
-        return (F.length(line) < MIN_CHARS) | (F.getbit(bits, number % 64) == 1)
+        return (F.length(line) < min_chars) | (F.getbit(bits, number % 64) == 1)
 
     joined = documents.select(*DOCUMENT_COLUMNS).withColumn(
         "document", F.struct("doc_id", F.xxhash64("text").alias("text_hash"))).join(kept, "document", "left")
@@ -154,6 +206,7 @@ def without_repeats(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
+    """Documents without repeated lines. Null texts, repeated rows and documents left empty are all kept."""
     return without_repeats(documents).select(*DOCUMENT_COLUMNS)
 
 
