@@ -1,4 +1,4 @@
-"""Bucketed merges on small made-up deliveries."""
+"""Merges on small made-up deliveries."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.plans.history import AdmissionsUpsert, VitalsHistory
+from wardflow.sources.tables import Lakehouse
 
 ADM = ("admission_id long, patient_id long, department string, admission_date date, discharge_date date, "
        "total_charges double, admit_source string, source_file string, landed_at timestamp")
@@ -18,7 +19,7 @@ def _adm(i, patient, day, f, hour):
 
 
 def test_latest_version_wins_and_a_later_invalid_version_removes_it(spark, scratch):
-    upsert = AdmissionsUpsert(spark, f"{scratch}/silver", "2024-12-15", buckets=4)
+    upsert = AdmissionsUpsert(Lakehouse(spark, scratch, prefix="up1_"), "2024-12-15", most_changes=2)
     upsert.merge(spark.createDataFrame([_adm(1, 10, 1, "a", 1), _adm(2, 20, 2, "a", 1)], ADM))
     upsert.merge(spark.createDataFrame([_adm(1, None, 1, "b", 2), _adm(3, 30, 3, "b", 2)], ADM))
     assert sorted(r["admission_id"] for r in upsert.silver().collect()) == [2, 3]
@@ -31,7 +32,7 @@ def test_latest_version_wins_and_a_later_invalid_version_removes_it(spark, scrat
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, scratch):
-    upsert = AdmissionsUpsert(spark, f"{scratch}/stopped", "2024-12-15", buckets=4)
+    upsert = AdmissionsUpsert(Lakehouse(spark, scratch, prefix="up2_"), "2024-12-15")
     upsert.merge(spark.createDataFrame([_adm(i, 10, 1, "a", 1) for i in range(20)], ADM))
     delivery = spark.createDataFrame([_adm(i, 11, 1, "b", 2) for i in range(10, 30)], ADM)
     stops = F.when(F.col("admission_id") == 25, F.raise_error(F.lit("stopped"))).otherwise(F.col("total_charges"))
@@ -45,7 +46,7 @@ def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, scratch):
 
 
 def test_vitals_history_closes_previous_versions(spark, scratch):
-    history = VitalsHistory(spark, f"{scratch}/history", buckets=4)
+    history = VitalsHistory(Lakehouse(spark, scratch, prefix="up3_"))
 
     def v(p, age, f, day):
         return (p, "Ann", age, [], "120/80", 70, f, dt.datetime(2024, 1, day))

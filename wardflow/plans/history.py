@@ -1,14 +1,8 @@
-"""Incremental merges into bucketed Parquet tables: latest-version silver admissions and the
-validity-dated vitals history.
+"""Incremental merges: latest-version silver admissions and the validity-dated vitals history.
 
-Plain Parquet has no row-level MERGE, so each table is partitioned by a hash bucket of its key.
-A merge touches only the buckets that the new rows fall in: it reads those buckets, folds the new
-rows in, and writes them once, to a folder of its own. Readers take each bucket from the newest
-merge that finished, so a stopped merge changes nothing. A key always maps to the same bucket, and
-the work of a merge grows with the delivery and the buckets it touches, not with the whole table.
-
-Merges are idempotent: applying a delivery twice gives the same table, so a stopped run is
-resumed by applying its delivery again.
+A merge writes the delivery's rows only. Versions are told apart when the table is read, and written together now and
+then (see ``wardflow.sources.changes``). Merges are idempotent: applying a delivery twice gives the same table, so a
+stopped run is resumed by applying its delivery again.
 """
 
 from __future__ import annotations
@@ -23,123 +17,49 @@ from wardflow.operators.sequence import Scan, keyed_scan
 from wardflow.plans.data_quality import utc_date
 from wardflow.plans.silver import ADMISSION_COLUMNS, VITALS_COLUMNS, admission_rules
 from wardflow.settings import resolve_as_of
-from wardflow.sources import fs
+from wardflow.sources.changes import ChangeTable
 from wardflow.sources.raw import read_raw
 from wardflow.sources.tables import Lakehouse
 
 VITALS_DATA = ["patient_id", "patient_name", "age", "chronic_conditions", "blood_pressure", "heart_rate"]
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-class BucketedTable:
-    """A Parquet folder with one subfolder per merge, which holds the buckets that the merge replaced.
-
-    A merge never empties a bucket. One merge runs at a time.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int):
-        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
-        self._own: set[str] = set()
-        self._outdated: list[str] = []
-
-    def _current(self) -> dict[int, str]:
-        """The folder of each bucket in the newest finished merge that wrote it."""
-        current: dict[int, str] = {}
-        for merge in reversed(fs.list_folders(self.spark, self.path)):
-            if len(current) == self.buckets:
-                break
-            if fs.exists(self.spark, f"{merge}/_SUCCESS"):
-                for folder in fs.list_folders(self.spark, merge):
-                    current.setdefault(int(folder.rsplit("=", 1)[1]), folder)
-        return current
-
-    def read(self, touched: list[int] | None = None) -> DataFrame | None:
-        folders = [f for bucket, f in self._current().items() if touched is None or bucket in touched]
-        return self.spark.read.option("basePath", self.path).parquet(*folders) if folders else None
-
-    def replace_buckets(self, df: DataFrame) -> None:
-        """Write ``df`` (with its ``bucket`` column), replacing only the buckets it contains.
-
-        Rebalancing lets several tasks write a large bucket. Buckets that this object wrote and then replaced
-        are removed one merge later, so that readers of the last state can finish.
-        """
-        before = self._current()
-        merges = fs.list_folders(self.spark, self.path)
-        number = int(merges[-1].rsplit("=", 1)[1]) + 1 if merges else 1
-        df.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{self.path}/merge={number:09d}")
-        for folder in self._outdated:
-            fs.delete(self.spark, folder)
-        now = self._current()
-        self._outdated = [f for bucket, f in before.items() if f in self._own and now[bucket] != f]
-        self._own = set(now.values()) - (set(before.values()) - self._own)
-
-
 class AdmissionsUpsert:
     """Silver admissions kept current by merging deliveries: per admission id the row from the
     latest-landed file (ties: greatest file name) wins; if that row fails the patient or date
     rule the admission is absent, so a later invalid version removes an earlier valid one.
-
-    The state keeps each id's winning row with a validity flag (an invalid winner is a tombstone
-    that older versions cannot overturn); the silver view keeps the valid rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, as_of: str, buckets: int = 64):
-        self.spark = spark
-        self.table = BucketedTable(spark, path, "admission_id", buckets)
+    def __init__(self, lake: Lakehouse, as_of: str, name: str = "patient_admissions_merged", **options):
+        self.table = ChangeTable(lake, "silver", name, ["admission_id"], latest_by=["landed_at", "source_file"], **options)
         self.as_of = as_of
 
     def merge(self, delivery: DataFrame) -> None:
-        rows = delivery.select(*ADMISSION_COLUMNS).withColumn(
-            "bucket", bucket_of("admission_id", self.table.buckets))
-        touched = sorted(r[0] for r in rows.select("bucket").distinct().collect())
-        if not touched:
-            return
-        existing = self.table.read(touched)
-        if existing is not None:
-            rows = rows.unionByName(existing.select(*ADMISSION_COLUMNS, "bucket"))
-        latest = latest_per_key(rows, ["admission_id"])
-        merged = latest.withColumn("is_valid", passes_all(admission_rules(self.as_of)))
-        self.table.replace_buckets(merged)
+        """Write the delivery's own latest versions; the table's other rows are neither read nor written."""
+        self.table.write(latest_per_key(delivery.select(*ADMISSION_COLUMNS), ["admission_id"]))
 
     def silver(self) -> DataFrame:
-        state = self.table.read()
-        if state is None:
-            return self.spark.createDataFrame([], "admission_id bigint")
-        return (state.filter("is_valid")
+        return (self.table.rows().filter(passes_all(admission_rules(self.as_of)))
                 .select(*ADMISSION_COLUMNS, length_of_stay().alias("length_of_stay")))
 
 
 class VitalsHistory:
     """Validity-dated history of patient vitals: one row per patient and version (the patient's
     row in one landed file), ``valid_from`` its arrival, ``valid_to`` the next version's arrival
-    (NULL for the current one). Merging a delivery closes each patient's previous current version.
+    (NULL for the current one). A new version closes the one before it when the history is read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        self.spark = spark
-        self.table = BucketedTable(spark, path, "patient_id", buckets)
+    def __init__(self, lake: Lakehouse, name: str = "patient_vitals_versions", **options):
+        self.table = ChangeTable(lake, "silver", name, ["patient_id", "source_file"], **options)
 
     def merge(self, delivery: DataFrame) -> None:
-        versions = (delivery.select(*VITALS_COLUMNS).dropDuplicates(["patient_id", "source_file"])
-                    .select(*VITALS_DATA, F.col("landed_at").alias("valid_from"), "source_file")
-                    .withColumn("bucket", bucket_of("patient_id", self.table.buckets)))
-        touched = sorted(r[0] for r in versions.select("bucket").distinct().collect())
-        if not touched:
-            return
-        existing = self.table.read(touched)
-        if existing is not None:
-            versions = (versions.unionByName(existing.select(*VITALS_DATA, "valid_from", "source_file", "bucket"))
-                        .dropDuplicates(["patient_id", "source_file"]))
-        dated = keyed_scan(versions, ["patient_id"], ["valid_from", "source_file"], [utc_date("valid_from")],
-                           [Scan("next", "valid_to", F.col("valid_from"))])
-        self.table.replace_buckets(dated.withColumn("is_current", F.col("valid_to").isNull()))
+        versions = delivery.select(*VITALS_COLUMNS).dropDuplicates(["patient_id", "source_file"])
+        self.table.write(versions.withColumnRenamed("landed_at", "valid_from"))
 
     def history(self) -> DataFrame:
-        state = self.table.read()
-        return state.select(*VITALS_DATA, "valid_from", "valid_to", "is_current")
+        dated = keyed_scan(self.table.rows(), ["patient_id"], ["valid_from", "source_file"], [utc_date("valid_from")],
+                           [Scan("next", "valid_to", F.col("valid_from"))])
+        return dated.select(*VITALS_DATA, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def landed_deliveries(df: DataFrame, parts: int) -> list[DataFrame]:
@@ -153,16 +73,15 @@ def landed_deliveries(df: DataFrame, parts: int) -> list[DataFrame]:
 
 # -- jobs ----------------------------------------------------------------------------------------
 
-def upsert_silver_admissions_run(spark: SparkSession, lake: Lakehouse, deliveries: list[DataFrame],
-                                 as_of: str) -> DataFrame:
-    upsert = AdmissionsUpsert(spark, f"{lake.root}/tables/silver/patient_admissions_merged", as_of)
+def upsert_silver_admissions_run(lake: Lakehouse, deliveries: list[DataFrame], as_of: str) -> DataFrame:
+    upsert = AdmissionsUpsert(lake, as_of)
     for delivery in deliveries:
         upsert.merge(delivery)
     return upsert.silver()
 
 
-def vitals_history_run(spark: SparkSession, lake: Lakehouse, deliveries: list[DataFrame]) -> DataFrame:
-    history = VitalsHistory(spark, f"{lake.root}/tables/silver/patient_vitals_history")
+def vitals_history_run(lake: Lakehouse, deliveries: list[DataFrame]) -> DataFrame:
+    history = VitalsHistory(lake)
     for delivery in deliveries:
         history.merge(delivery)
     return history.history()
@@ -173,11 +92,11 @@ def upsert_silver_admissions_job(spark: SparkSession, data_dir: str, as_of: str
     """Replay the landed admissions in arrival order as ``deliveries`` merges into silver."""
     lake = Lakehouse.for_run(spark, "upsert_silver_admissions")
     parts = landed_deliveries(read_raw(spark, data_dir, "admissions"), deliveries)
-    return upsert_silver_admissions_run(spark, lake, parts, resolve_as_of(spark, as_of))
+    return upsert_silver_admissions_run(lake, parts, resolve_as_of(spark, as_of))
 
 
 def vitals_history_job(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Replay the landed vitals in arrival order as ``deliveries`` merges into the history."""
     lake = Lakehouse.for_run(spark, "vitals_history")
     parts = landed_deliveries(read_raw(spark, data_dir, "vitals"), deliveries)
-    return vitals_history_run(spark, lake, parts)
+    return vitals_history_run(lake, parts)

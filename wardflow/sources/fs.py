@@ -57,14 +57,6 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[tuple
     return out
 
 
-def list_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The folders directly under ``folder`` by name, without hidden ones; none when it is missing."""
-    if not exists(spark, folder):
-        return []
-    found = [status.getPath() for status in _fs(spark, folder).listStatus(_path(spark, folder)) if status.isDirectory()]
-    return sorted(p.toString() for p in found if not p.getName().startswith(("_", ".")))
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """A small text file's content (used for stored schemas); None when it is missing."""
     fs = _fs(spark, path)

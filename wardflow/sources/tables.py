@@ -25,6 +25,11 @@ def _same_schema(a: T.StructType, b: T.StructType) -> bool:
            [(f.name, f.dataType.simpleString()) for f in b.fields]
 
 
+def text_literal(text: str) -> str:
+    """``text`` as a SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -67,7 +72,6 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
-        self._made: dict[str, str] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str, prefix: str = "") -> Lakehouse:
@@ -104,12 +108,9 @@ class Lakehouse:
     # -- writes --------------------------------------------------------------------------
     def replace(self, df: DataFrame, tier: str, name: str, allow_schema_change: bool = True,
                 comment: str | None = None, properties: dict | None = None,
-                partition_by: list[str] | None = None, drop_previous: bool = False) -> str:
+                partition_by: list[str] | None = None) -> str:
         """Replace all rows of ``tier.name`` with ``df``.
 
-        ``drop_previous`` removes the version this object wrote on its previous call, once the new
-        one is in place (for tables rewritten over and over, such as streaming aggregates).
-
         With ``allow_schema_change=False`` a schema different from the existing table's is refused
         before anything is written.
         """
@@ -131,11 +132,6 @@ class Lakehouse:
             fs.delete(self.spark, location)
             raise
         self._swap(staging, full, comment, properties)
-        previous = self._made.get(full)
-        self._made[full] = location
-        if drop_previous and previous:
-            # Only a version this object wrote itself is removed.
-            fs.delete(self.spark, previous)
         return full
 
     def _swap(self, staging: str, full: str, comment: str | None, properties: dict | None) -> None:

@@ -1,10 +1,8 @@
 """Streaming table-read counts per table and hour over an audit log read as a stream.
 
 Events are deduplicated by ``event_id`` across batches and restarts (state store), then
-aggregated per (table, hour, reader). After each micro-batch the complete per-(table, hour)
-result, reads and distinct readers, replaces the output table, so an event that arrives late
-revises its hour. Exact distinct readers are kept by aggregating at the reader grain in the
-stream and counting readers when the result is published.
+aggregated per (table, hour, reader). Each micro-batch writes only the counts it changed, so an
+event that arrives late revises its hour. A view over them counts reads and exact distinct readers.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions import is_table_read, table_accessed, user_email
 from wardflow.sources.tables import Lakehouse
+from wardflow.streaming.admissions import run_aggregate
 
 
 def reads_per_reader_hour(events: DataFrame) -> DataFrame:
@@ -26,23 +25,13 @@ def reads_per_reader_hour(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reads")))
 
 
-def per_table_hour(reader_counts: DataFrame) -> DataFrame:
-    return (reader_counts.groupBy("table_accessed", "hour_start")
-            .agg(F.sum("reads").cast("long").alias("reads"), F.count("user_email").alias("readers")))
-
-
 def run_audit_access_counts(spark: SparkSession, lake: Lakehouse, log_folder: str, schema: T.StructType,
                             name: str = "audit_access_counts", files_per_batch: int = 1) -> str:
-    """Drain new log files (Parquet) into the per-table, per-hour read counts table."""
+    """Drain new log files (Parquet) and return the view of reads and distinct readers per table and hour."""
     events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files_per_batch))
               .option("maxFileAge", "36500d").parquet(log_folder))
-    table = lake.table_name("gold", name)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        lake.replace(per_table_hour(batch), "gold", name, drop_previous=True)
-
-    query = (reads_per_reader_hour(events).writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{lake.root}/_state/gold/{name}")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return table
+    readers = run_aggregate(lake, reads_per_reader_hour(events), f"{name}_by_reader", ["table_accessed", "hour_start", "user_email"])
+    view = lake.table_name("gold", name)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT table_accessed, hour_start, sum(reads) AS reads, "
+              f"count(user_email) AS readers FROM {readers} GROUP BY table_accessed, hour_start")
+    return view
