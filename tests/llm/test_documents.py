@@ -272,6 +272,13 @@ def test_surrogates_keep_type_format_and_identity(spark):
     assert found[3]["text"] != m[12]
 
 
+def test_a_host_name_of_thousands_of_parts_is_replaced(spark):
+    # Made-up addresses; a full stop behind one belongs to the sentence.
+    docs = spark.createDataFrame([(1, f"write to a@{'x1.' * 5000}com or b@y-z.org. Bye")], "doc_id long, text string")
+    text = pii_surrogates.replace_personal_data(docs, "key").first()["text"]
+    assert re.fullmatch(r"write to \S+@\S+ or \S+@\S+[a-z]\. Bye", text) and "x1.x1" not in text and "y-z" not in text
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     entities = spark.createDataFrame([("address", f"{a}.{b}.1.1") for a in range(1, 10) for b in range(1, 10)],
                                      "kind string, form string")

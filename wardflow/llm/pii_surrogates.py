@@ -27,7 +27,8 @@ TITLES = "Mr. Mrs. Ms. Dr."
 _NAMES = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _BEFORE_SURNAME = "|".join([*_NAMES.split("|"), *(t.replace(".", r"\.") for t in TITLES.split())])
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# The host is one run of characters: a repeated group would use up the stack on a host name of thousands of parts.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 NUMBERS = (r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
            r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\w)",
