@@ -2,9 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from wardflow.schemas import CONDITIONS, DEPARTMENTS
+from wardflow.schemas import CONDITIONS, DEPARTMENTS, PROCEDURES
 from wardflow.sources import fs
-from wardflow.sources.generate import generate_admissions, generate_vitals
+from wardflow.sources.generate import generate_admissions, generate_billing, generate_procedures, generate_vitals
 from wardflow.sources.landing import export_csv, export_json, read_csv, read_json
 
 SCHEMA = ("id long, name string, charges double, day date, at timestamp, tags array<string>")
@@ -50,3 +50,19 @@ def test_generators_are_deterministic_and_in_range(spark):
     assert all(set(r["chronic_conditions"]) <= set(CONDITIONS) for r in v)
     assert all(100 <= int(r["blood_pressure"].split("/")[0]) <= 140 and
                60 <= int(r["blood_pressure"].split("/")[1]) <= 90 for r in v)
+
+
+def test_generated_bills_and_procedures_are_in_range(spark):
+    bills = generate_billing(spark, 400, 50, "2024-12-15")
+    procedures = generate_procedures(spark, 400, 50, "2024-12-15")
+    assert sorted(bills.repartition(7).collect()) == sorted(generate_billing(spark, 400, 50, "2024-12-15").collect())
+    rows = bills.collect()
+    assert len({r["billing_id"] for r in rows}) == 400 and {r["department"] for r in rows} == set(DEPARTMENTS)
+    assert all(1 <= r["patient_id"] <= 50 and 50 <= r["amount_billed"] <= 5000 for r in rows)
+    assert {r["quantity"] for r in rows} == set(range(1, 11))
+    rows = procedures.collect()
+    assert len({r["procedure_id"] for r in rows}) == 400 and {r["procedure_name"] for r in rows} == set(PROCEDURES)
+    assert all(1 <= r["patient_id"] <= 50 and 200 <= r["cost"] <= 15000 for r in rows)
+    for frame, day in ((bills, "billing_date"), (procedures, "procedure_date")):
+        first, last = frame.agg(F.min(day), F.max(day)).first()
+        assert "2023-12-16" <= str(first) < str(last) <= "2024-12-15"
