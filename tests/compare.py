@@ -64,6 +64,6 @@ def duck_views(data_dir: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("admissions", "vitals", "billing", "procedures", "audit_events"):
+    for t in ("admissions", "vitals", "billing", "procedures", "audit_events", "discharges"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con

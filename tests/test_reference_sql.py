@@ -6,7 +6,7 @@ import pytest
 
 from compare import compare, duck_views
 from wardflow.plans import reference_sql, reference_sql_names
-from wardflow.plans import audit, costs, data_quality, gold, history, operations, patients, silver
+from wardflow.plans import audit, costs, data_quality, gold, history, journeys, operations, patients, silver
 
 JOBS = {
     "silver_admissions": silver.silver_admissions_job, "silver_vitals": silver.silver_vitals_job,
@@ -39,6 +39,7 @@ JOBS = {
     "admission_change_log": data_quality.admission_change_log_job,
     "revenue_restatements": data_quality.revenue_restatements_job,
     "admission_cost_statement": costs.admission_cost_statement_job,
+    "patient_timeline": journeys.patient_timeline_job, "readmission_curve": journeys.readmission_curve_job,
     "access_audit": audit.access_audit_job, "audit_events_clean": audit.audit_events_clean_job,
     "audit_user_daily_activity": audit.audit_user_daily_activity_job,
     "audit_table_popularity": audit.audit_table_popularity_job,

@@ -40,13 +40,16 @@ def month_start(date: str | Column) -> Column:
     return F.trunc(_col(date), "month")
 
 
+def folded(text: str | Column) -> Column:
+    """Text without case and outer white space of any kind (spaces, tabs, line breaks, Unicode spaces)."""
+    return F.lower(F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", ""))
+
+
 def canonical_department(raw: str | Column = "department") -> Column:
     """The department a raw spelling names, ignoring case and outer white space; NULL if none."""
-    # Outer white space of any kind (spaces, tabs, line breaks, Unicode spaces) is ignored.
-    folded = F.lower(F.regexp_replace(_col(raw), r"(?U)^\s+|\s+$", ""))
     expr = F.lit(None).cast("string")
     for name in reversed(DEPARTMENTS):
-        expr = F.when(folded == F.lit(name.lower()), F.lit(name)).otherwise(expr)
+        expr = F.when(folded(raw) == F.lit(name.lower()), F.lit(name)).otherwise(expr)
     return expr
 
 

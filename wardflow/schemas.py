@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 # The hospital departments, in the order the generators draw them.
 DEPARTMENTS = ["Cardiology", "Neurology", "Orthopedics", "Pediatrics", "Oncology", "Emergency"]
 
+# Stands for all patients who could not be identified.
+UNIDENTIFIED_PATIENT = 999_999_999
+
 # The chronic conditions a patient record may list.
 CONDITIONS = ["Diabetes", "Hypertension", "Asthma", "Cancer", "Heart Disease"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-RAW_TABLES = ("admissions", "vitals", "billing", "procedures", "audit_events")
+RAW_TABLES = ("admissions", "vitals", "billing", "procedures", "audit_events", "discharges")
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
