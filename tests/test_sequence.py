@@ -86,6 +86,8 @@ def test_care_episodes_match_brute_force_for_any_block_size(spark):
         stay = None if rng.random() < 0.1 else rng.randint(-2, 6)
         end = start + dt.timedelta(days=stay) if stay is not None else None
         rows.append((i, patient, "Cardiology", start, end, 1.0))
+    # Two stays of one day, the first without discharge: the second opens an episode of its own.
+    rows += [(i, 99, "Cardiology", base, None, 1.0) for i in (400, 401)]
     expected = set()
     for p in {r[1] for r in rows}:
         items = sorted((r for r in rows if r[1] == p), key=lambda r: (r[3], r[0]))

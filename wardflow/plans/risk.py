@@ -47,8 +47,7 @@ def discharge_features(silver: DataFrame, as_of: str, until: str = LEARN_UNTIL)
     if not record["stays"]:
         raise ValueError(f"no admissions before {until} to learn from")
     start = F.lit(record["start"])
-    days = F.lit(until).cast("date")
-    usual = F.lit(365.0 * record["stays"] / record["patients"]) / F.datediff(days, start)
+    usual = F.lit(365.0 * record["stays"] / record["patients"]) / F.datediff(F.lit(until).cast("date"), start)
 
     ordered = keyed_scan(
         silver.select("admission_id", "patient_id", "department", "admission_date", "discharge_date", "length_of_stay"),
