@@ -200,6 +200,35 @@ def test_word_scores_are_exact_and_byte_scores_are_probabilities(documents, rows
     assert lm_scoring.score_documents(documents.limit(3), documents.where("false")).count() == 3
 
 
+@pytest.mark.parametrize("common", [0, 300, 10**6])
+def test_byte_scores_equal_a_plain_model_whatever_tasks_share(spark, monkeypatch, common):
+    monkeypatch.setattr(lm_scoring, "COMMON_FOLLOWING", common)
+    training = [_text(i, 12) for i in range(12)] + ["", None, "é\n" * 9, "A"]
+    asked = [*training, _text(50, 20), "zebra crossing the old sea", "日本", "the the"]
+    seen = {}
+    for text in training:
+        stream = b"\xff" + (text or "").encode().lower() + b"\xff"
+        for at in range(1, len(stream)):
+            for length in range(min(lm_scoring.ORDER, at) + 1):
+                seen.setdefault(stream[at - length:at], Counter())[stream[at]] += 1
+
+    def table(context):
+        lower = table(context[1:]) if context else np.full(256, 1 / 256)
+        if context not in seen:
+            return lower
+        counts = np.array([seen[context][b] for b in range(256)])
+        kinds = (counts > 0).sum()
+        return np.where(counts > 0, counts, kinds * lower / lower[counts == 0].sum()) / (counts.sum() + kinds)
+
+    def score(text):
+        stream = b"\xff" + (text or "").encode().lower() + b"\xff"
+        return sum(np.log10(table(stream[max(0, at - lm_scoring.ORDER):at])[stream[at]]) for at in range(1, len(stream)))
+
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in lm_scoring.score_documents(docs, docs.where(f"doc_id < {len(training)}")).collect()}
+    assert found == pytest.approx({i: score(t) for i, t in enumerate(asked)})
+
+
 def test_edit_distance_and_segment_keys_miss_nothing(spark):
     draw, pairs = random.Random(7), []
     for _ in range(600):

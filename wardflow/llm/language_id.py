@@ -6,7 +6,6 @@ the language whose frozen model gives it the shortest code.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,11 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.llm.byte_contexts import BLOCK, ContextCounts, automaton, count_windows, keep_contexts
+from wardflow.llm.byte_contexts import BLOCK, ByteContexts, count_windows, estimate_contexts, shared_contexts
 from wardflow.llm.common import DOCUMENT_COLUMNS, held_out, read_documents, settle, text_slices
 
 ORDER = 3
-CONTEXTS = 8192
 # Training reads about this many rows of each language, chosen by a hash of the row.
 SAMPLE_ROWS = 3000
 UNKNOWN = "und"
@@ -28,7 +26,7 @@ UNKNOWN = "und"
 
 class LanguageModel(NamedTuple):
     languages: tuple[str, ...]
-    counts: ContextCounts
+    contexts: ByteContexts
 
 
 def _bytes(text: str) -> bytes:
@@ -51,7 +49,7 @@ def train(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
         corpus = F.when(own, i).otherwise(corpus)
     sample = labelled.where(chosen).select(corpus.alias("corpus"), "text")
     counted = settle(count_windows(sample, ORDER, _bytes), "language-contexts")
-    return LanguageModel(languages, keep_contexts(counted, uuid.uuid4().hex, ORDER, len(languages), CONTEXTS))
+    return LanguageModel(languages, shared_contexts(estimate_contexts(counted), ORDER, len(languages)))
 
 
 def identify(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -66,14 +64,14 @@ def identify(documents: DataFrame, model: LanguageModel, keep: Sequence[str] = (
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, counts = shared.value
+        languages, contexts = shared.value
         for batch in batches:
             for part in text_slices(batch, "__text", BLOCK):
                 texts = part.column("__text").to_pylist()
                 answers, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
                 readable = [i for i, t in enumerate(texts) if languages and t and any(map(str.isalpha, t))]
                 if readable:
-                    log10 = automaton(counts).score([_bytes(texts[i]) for i in readable])
+                    log10 = contexts.score([_bytes(texts[i]) for i in readable])[0]
                     best = log10.argmax(1)
                     share = 1 / (10.0 ** np.maximum(log10 - log10.max(1, keepdims=True), -300)).sum(1)
                     for i, language, score in zip(readable, best.tolist(), share.tolist()):

@@ -7,22 +7,23 @@ word-frequency score stands beside it as a baseline.
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.byte_contexts import BLOCK, automaton, count_windows, keep_contexts
+from wardflow.llm.byte_contexts import (BLOCK, count_windows, estimate_contexts, frequency_level, level_within,
+                                        rare_prices, shared_contexts)
 from wardflow.llm.common import held_out, read_documents, settle, text_slices
 
 ORDER = 5
-CONTEXTS = 65_536
-# Counts of the most frequent words go to every task, which bounds what is broadcast; all other words are
-# looked up by a join.
+# The most frequent contexts, with this many following bytes in all, and the most frequent words go to every task,
+# which bounds what is broadcast; all others are looked up by a join.
+COMMON_FOLLOWING = 2_000_000
 COMMON_WORDS = 250_000
 COMMON_BYTES = 32
 
@@ -56,20 +57,23 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts as empty; other columns are ignored; with no training rows all bytes are equally likely.
     """
     spark = documents.sparkSession
-    contexts = settle(count_windows(training.select(F.lit(0).alias("corpus"), "text"), ORDER, _bytes), "text-contexts")
-    model = keep_contexts(contexts, uuid.uuid4().hex, ORDER, 1, CONTEXTS)
+    counted = settle(count_windows(training.select(F.lit(0).alias("corpus"), "text"), ORDER, _bytes), "text-windows")
+    contexts = estimate_contexts(counted)
+    lowest = level_within(contexts, "total", F.size("following"), COMMON_FOLLOWING)
+    model = shared_contexts(contexts, ORDER, 1, lowest)
     words = settle(count_words(training), "word-counts")
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("distinct")).first()
     ends = training.count()
     train_tokens, distinct = total["n"] + ends, total["distinct"] + (ends > 0)
-    common = (words.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("n"), "word")
-              .limit(COMMON_WORDS)).toPandas()
+    short = words.where(F.octet_length("word") <= COMMON_BYTES)
+    common = short.where(frequency_level("n") >= level_within(short, "n", F.lit(1), COMMON_WORDS)).toPandas()
     shared = spark.sparkContext.broadcast((model, dict(zip(common["word"], common["n"].tolist()))))
 
     schema = ("row long, doc_id long, n_tokens long, n_common long, common_log10 double, score double, "
-              "rare array<string>")
-    arrow = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_common", pa.int64()),
-                       ("common_log10", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.string()))])
+              "rare array<string>, unsettled array<struct<window: long, log10: double>>")
+    window = pa.struct([("window", pa.int64()), ("log10", pa.float64())])
+    kinds = [pa.int64()] * 4 + [pa.float64()] * 2 + [pa.list_(pa.string())]
+    names = ["row", "doc_id", "n_tokens", "n_common", "common_log10", "score", "rare", "unsettled"]
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, frequency = shared.value
@@ -77,29 +81,36 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             for part in text_slices(batch, size=4 * BLOCK):
                 texts = [_bytes(t or "") for t in part.column("text").to_pylist()]
+                log10, at, windows, prices = found.score(texts)
                 rows = []
-                for doc_id, text, log10 in zip(part.column("doc_id").to_pylist(), texts,
-                                               automaton(found).score(texts)[:, 0].tolist()):
+                for doc_id, text, price in zip(part.column("doc_id").to_pylist(), texts, log10[:, 0].tolist()):
                     own = [w.decode() for w in text.split()]
                     counts = [frequency.get(w, 0) for w in own]
                     rare = [w for w, n in zip(own, counts) if not n]
                     rows.append((row, doc_id, len(own) + 1, len(own) - len(rare) + (ends > 0),
-                                 math.fsum(math.log10(n + 1) for n in counts) + math.log10(ends + 1), log10, rare))
+                                 math.fsum(math.log10(n + 1) for n in counts) + math.log10(ends + 1), price, rare))
                     row += 1
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), arrow.types)],
-                                                 schema=arrow)
+                bounds = np.searchsorted(at, np.arange(len(texts) + 1)).astype(np.int32)
+                left = pa.StructArray.from_arrays([pa.array(windows), pa.array(prices)], fields=list(window))
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(zip(*rows), kinds)),
+                                                  pa.ListArray.from_arrays(bounds, left)], names=names)
 
     scored = settle(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                     .mapInArrow(score, schema), "scored-texts")
+    unsettled = scored.select("row", F.inline("unsettled"))
+    priced = unsettled.join(rare_prices(unsettled, contexts, ORDER, lowest), "window", "left").groupBy(
+        F.col("row").alias("row_left")).agg(F.sum(F.coalesce("rare_log10", F.lit(0.0)) + F.when(
+            F.coalesce("seen", F.lit(False)), 0.0).otherwise(F.col("log10"))).alias("left_log10"))
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy(F.col("row").alias("of")).agg(F.count(F.lit(1)).alias("n_rare"),
                                                    F.sum(F.log10(F.col("n") + 1)).alias("rare_log10")))
     each = math.log10(train_tokens + distinct + 1)
-    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
+    joined = scored.join(rare, F.col("row") == F.col("of"), "left").join(priced, F.col("row") == F.col("row_left"), "left")
+    return joined.select(
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("common_log10") + F.coalesce("rare_log10", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
-        "score")
+        (F.col("score") + F.coalesce("left_log10", F.lit(0.0))).alias("score"))
 
 
 def scored_documents_job(spark: SparkSession, folder: str) -> DataFrame:
