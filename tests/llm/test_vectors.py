@@ -27,3 +27,13 @@ def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     want = {int(i): (int(n.sum()) - 1, int(ids[g])) for i, n, g in zip(ids, near, group)} | {r[0]: (0, r[0]) for r in odd}
     assert found == want
     assert vector_dedup.near_duplicates(frame.where("false")).collect() == []
+
+
+def test_vectors_of_every_length_are_linked(spark, monkeypatch):
+    # So small a sample may hold no vector of a length at all.
+    monkeypatch.setattr(vector_dedup, "SAMPLE_ROWS", 10)
+    rows = [(i, np.eye(12)[i % 12].tolist(), 0) for i in range(40)]
+    rows += [(50, [1.0, 2.0, 3.0], 0), (51, [2.0, 4.0, 6.1], 0), (52, [3.0, -1.0, 0.0], 0), (60, [1.0], 0), (61, [5.0], 0), (62, [-5.0], 0)]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.where("vec_id >= 50 or vec_id = 39").collect()} == {
+        39: (3, 3), 50: (1, 50), 51: (1, 50), 52: (0, 52), 60: (1, 60), 61: (1, 60), 62: (0, 62)}

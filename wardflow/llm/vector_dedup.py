@@ -59,6 +59,11 @@ def fit(sample: np.ndarray) -> Quantiser:
     return Quantiser(centres, dimensions, [_k_means(rest[:, d], CODES) for d in dimensions])
 
 
+def _fitted(quantisers: dict[int, Quantiser], length: int) -> Quantiser:
+    """The quantiser for vectors of one length. One too rare for the sample gets a single cell without codes."""
+    return quantisers.get(length) or Quantiser(np.zeros((1, length)), [], [])
+
+
 def _unit(vectors: list | np.ndarray) -> np.ndarray:
     x = np.array(list(vectors), np.float64)
     x /= np.abs(x).max(1, keepdims=True)
@@ -103,68 +108,66 @@ def _links(stored: pd.DataFrame, asking: pd.DataFrame, cell: int, quantiser: Qua
 
 
 def near_duplicates(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
-    """Links between embeddings of one ``label`` whose cosine is at least ``cosine``.
+    """Links between embeddings of one ``label`` and length whose cosine is at least ``cosine``.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and ``component_id`` (smallest id reachable).
     One row per input row; equal vectors are compared once and count each. A row links with nothing if its
-    label is null or its vector is null, zero, holds a null or non-finite number, or has another length than
-    most. Every pair that qualifies is found, since cells and codes are only passed over where no such pair can
+    label is null or its vector is null, zero, or holds a null or non-finite number. Every pair that qualifies is found, since cells and codes are only passed over where no such pair can
     lie. Other columns are ignored.
     """
     spark = embeddings.sparkSession
     sound = ~F.exists("embedding", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     usable = rows.where("vec_id is not null and label is not null").where(sound & F.exists("embedding", lambda v: v != 0))
-    length = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if length is None:
-        return alone
-    usable = usable.where(F.size("embedding") == length["n"])
     distinct = settle(grouped_apart(usable, ["label", "embedding"], F.min("vec_id").alias("vec_id"),
                                     F.count(F.lit(1)).alias("copies")), "distinct-vectors")
-    share = SAMPLE_ROWS / max(distinct.count(), 1)
+    n_distinct = distinct.count()
+    if not n_distinct:
+        return embeddings.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    share = SAMPLE_ROWS / n_distinct
     sample = distinct.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) <= int(share * 1_000_000)).orderBy("vec_id")
     sample = sample.limit(2 * SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
-    shared = spark.sparkContext.broadcast(fit(_unit(sample if len(sample) else distinct.first()["embedding"])))
+    shared = spark.sparkContext.broadcast({int(n): fit(_unit(part)) for n, part in sample.groupby(sample.str.len())})
     reach = float(np.sqrt(2 - 2 * cosine))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                home, cells = _place(_unit(batch["embedding"]), shared.value, reach)
-                yield batch.assign(home=home.astype(np.int32), cells=cells)
+            for n, part in batch.groupby("size"):
+                home, cells = _place(_unit(part["embedding"]), _fitted(shared.value, n), reach)
+                yield part.assign(home=home.astype(np.int32), cells=cells)
 
     kinds = dict(embeddings.dtypes)
-    fields = f"label {kinds['label']}, embedding array<double>, vec_id {kinds['vec_id']}, copies long"
-    placed = settle(distinct.mapInPandas(place, f"{fields}, home int, cells array<int>"), "placed-vectors")
-    asking = placed.select("vec_id", "label", "home", F.explode("cells").alias("cell"))
-    stored_sizes = placed.groupBy("label", F.col("home").alias("cell")).agg(F.count(F.lit(1)).alias("stored"))
-    sizes = asking.groupBy("label", "cell").agg(F.count(F.lit(1)).alias("asking")).join(stored_sizes, ["label", "cell"])
-    blocks = grouped_apart(sizes, ["label", "cell"], F.max(F.ceil(F.col("stored") / BLOCK_ROWS)).cast("int").alias("down"),
+    fields = f"label {kinds['label']}, embedding array<double>, vec_id {kinds['vec_id']}, copies long, size int"
+    placed = settle(distinct.withColumn("size", F.size("embedding")).mapInPandas(place, f"{fields}, home int, cells array<int>"), "placed-vectors")
+    group = ["label", "size", "cell"]
+    asking = placed.select("vec_id", "label", "size", "home", F.explode("cells").alias("cell"))
+    stored_sizes = placed.groupBy("label", "size", F.col("home").alias("cell")).agg(F.count(F.lit(1)).alias("stored"))
+    sizes = asking.groupBy(*group).agg(F.count(F.lit(1)).alias("asking")).join(stored_sizes, group)
+    blocks = grouped_apart(sizes, group, F.max(F.ceil(F.col("stored") / BLOCK_ROWS)).cast("int").alias("down"),
                            F.max(F.ceil(F.col("asking") / BLOCK_ROWS)).cast("int").alias("across"))
 
     def dealt(cell: str, own: str, other: str, is_stored: bool) -> DataFrame:
         side = placed.withColumn("cell", F.explode("cells")) if cell == "cells" else placed.withColumn("cell", F.col(cell))
         block = F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own)
-        return side.join(blocks, ["label", "cell"]).select(
-            "label", "cell", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+        return side.join(blocks, group).select(
+            *group, block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
             F.lit(is_stored).alias("is_stored"), "vec_id", "embedding", "copies", "home")
 
     both = dealt("home", "down", "across", True).unionByName(dealt("cells", "across", "down", False))
 
-    def link(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        stored, queries = group[group["is_stored"]], group[~group["is_stored"]]
+    def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        stored, queries = rows[rows["is_stored"]], rows[~rows["is_stored"]]
         none = pd.DataFrame({"node": [], "other": [], "n": []}, dtype=np.int64)
         if not len(stored) or not len(queries):
             return none
-        a, b = _links(stored, queries, int(key[1]), shared.value, cosine)
+        a, b = _links(stored, queries, int(key[2]), _fitted(shared.value, int(key[1])), cosine)
         ids, others = stored["vec_id"].to_numpy()[a], queries["vec_id"].to_numpy()[b]
         counts = pd.DataFrame({"node": np.concatenate([ids, others]), "n": np.concatenate(
             [queries["copies"].to_numpy()[b], stored["copies"].to_numpy()[a]])}).groupby("node", as_index=False).sum()
         ties = spanning_links(ids, others)
         return pd.concat([counts.assign(other=counts["node"]), pd.DataFrame({"node": ties[0], "other": ties[1], "n": 0})])
 
-    linked = settle(both.groupBy("label", "cell", "down", "across").applyInPandas(link, "node long, other long, n long"),
+    linked = settle(both.groupBy(*group, "down", "across").applyInPandas(link, "node long, other long, n long"),
                     "vector-links")
     groups = connected_components(linked.where("node <> other").select("node", "other"))
     degrees = linked.groupBy("node").agg(F.sum("n").alias("n"))
