@@ -125,6 +125,31 @@ def test_secrets_equal_a_search_by_regular_expressions(spark):
     assert masked[1] == "[SECRET] [SECRET]" and masked[5] == "[SECRET]" and len(masked) == len(texts)
 
 
+def test_many_secrets_of_one_text_are_found_and_masked(spark, monkeypatch):
+    """Made-up tokens, dense enough that spans of all kinds touch and overlap, against a search in Python."""
+    monkeypatch.setattr(secret_scan, "RUN", 3)
+    draw = random.Random(4)
+    parts = ["é ", "\n", " x ", "token=", "secret: '", "AKIA" + "Q7" * 8, "0a" * 16, "Ab1" * 7, "Zz9/" * 6, "password=short ", "="]
+    texts = ["".join(draw.choice(parts) for _ in range(n)) for n in [0, 1, 2, 5, 9, 40, 80, 300] * 3] + [None]
+    docs = spark.createDataFrame([(i, t, None, "s", 7) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    found = {r["doc_id"]: [(s["start"], s["kind"], s["end"]) for s in r["spans"]] for r in docs.select(
+        "doc_id", secret_scan.candidates(F.col("text")).alias("spans")).collect()}
+    kinds = [*secret_scan.KINDS.values(), (secret_scan.OWNED_PATTERN, 0, 20)]
+    for i, text in enumerate(texts):
+        spans = [(m.start(), k, m.end()) for k, (pattern, group, least) in enumerate(kinds)
+                 for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+        named = [s for s in spans if s[1] < 3]
+        assert found[i] == sorted(s for s in spans if s[1] < 3 or not any(a < s[2] and s[0] < b for a, _, b in named))
+    kept = {r["doc_id"]: [(s["start"], s["end"]) for s in r["spans"]] for r in secret_scan.scan(docs).collect()}
+    for row in secret_scan.mask_secrets(docs).collect():
+        text, at, masked = texts[row["doc_id"]], 0, ""
+        for start, end in kept[row["doc_id"]]:
+            masked, at = masked + (text[at:start] + "[SECRET]" if start >= at else ""), max(at, end)
+        assert row["text"] == (None if text is None else masked + text[at:])
+        assert row["n_chars"] == (len(row["text"]) if at else 7)
+
+
 def test_tokens_behind_an_equals_sign_are_secrets(spark):
     token = "Zk4" + "q9TfW2" * 4  # made up
     texts = [f"AWS_SECRET_ACCESS_KEY={token}", f"DB_PASS={token[1:]}", f"see https://x.org/?sig={token[2:]}&page=1"]
