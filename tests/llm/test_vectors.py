@@ -37,3 +37,19 @@ def test_vectors_of_every_length_are_linked(spark, monkeypatch):
     found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found.where("vec_id >= 50 or vec_id = 39").collect()} == {
         39: (3, 3), 50: (1, 50), 51: (1, 50), 52: (0, 52), 60: (1, 60), 61: (1, 60), 62: (0, 62)}
+
+
+def test_pairs_right_at_the_threshold_are_nearly_all_found(spark):
+    """Each made-up vector has one partner, barely close enough, in a random direction."""
+    draw = np.random.default_rng(8)
+    centres = draw.normal(size=(8, 64))
+    x = vector_dedup._unit(centres[np.arange(3000) % 8] + draw.normal(size=(3000, 64)) * 1.5)
+    away = draw.normal(size=x.shape)
+    away = vector_dedup._unit(away - (away * x).sum(1, keepdims=True) * x)
+    y = 0.932 * x + np.sqrt(1 - 0.932 ** 2) * away
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, y]))]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    unit = np.concatenate([x, y])
+    links = (unit @ unit.T >= vector_dedup.COSINE).sum() - len(unit)
+    assert 0.98 * links <= found.groupBy().sum("n_links").first()[0] <= links
+    assert len(vector_dedup.fit(unit, len(unit)).centres) > 50
