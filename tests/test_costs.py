@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from wardflow.plans import costs
+from wardflow.plans.silver import clean_admissions, clean_billing, clean_procedures
 from wardflow.sources.tables import Lakehouse
 
 START = dt.date(2024, 1, 1)
@@ -69,3 +70,16 @@ def test_every_line_is_in_the_statement_or_in_the_side_table(spark, data_root):
                                          ("procedures", "procedure_id", "procedure_date", counted[1], "procedure")):
         valid = raw[name].where(f"patient_id is not null and {day} <= '2024-12-15'").select(key).distinct().count()
         assert inside + outside[kind] == valid
+
+
+def test_no_join_gathers_a_side_on_the_driver(spark, data_root, scratch, capsys):
+    raw = {name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet") for name in ("admissions", "billing", "procedures")}
+    silver = clean_admissions(raw["admissions"], "2024-12-15")
+    lines = costs.cost_lines(clean_billing(raw["billing"], "2024-12-15"), clean_procedures(raw["procedures"], "2024-12-15"))
+    found = costs.days_with_admission(lines, silver)
+    found.write.parquet(f"{scratch}/days")
+    days = spark.read.parquet(f"{scratch}/days")
+    for frame in (found, costs.lines_outside_stays(lines, days), costs.cost_statement(silver, days)):
+        frame.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -7,6 +7,9 @@ lines of the placeholder patient, who holds a large share of them, into one row
 Finding the stay around a day is a join on a range. Each stay is cut into aligned blocks of ``BLOCK_DAYS`` days, as
 few as possible, and the latest stay is kept per patient and block. A day lies in one block of each size, so a few
 equality lookups find its stay, however long stays last and however many of them overlap.
+
+Both sides of every join here grow with the hospital. Spark estimates them from the size of compressed files, finds them
+small and would gather one on the driver, so the joins ask to be merged.
 """
 
 from __future__ import annotations
@@ -74,9 +77,15 @@ def days_with_admission(lines: DataFrame, silver: DataFrame) -> DataFrame:
     holders = stays.groupBy("patient_id", "block").agg(F.max("stay").alias("stay"))
     number = F.unix_date("line_date")
     around = F.array(*[F.struct(F.lit(size).alias("days"), F.floor(number / size).cast("long").alias("number")) for size in BLOCK_DAYS])
-    found = (days.select("patient_id", "line_date", F.explode(around).alias("block")).join(holders, ["patient_id", "block"])
+    found = (days.select("patient_id", "line_date", F.explode(around).alias("block")).join(holders.hint("merge"), ["patient_id", "block"])
              .groupBy("patient_id", "line_date").agg(F.max("stay")["admission_id"].alias("admission_id")))
-    return days.join(found, ["patient_id", "line_date"], "left")
+    return days.join(found.hint("merge"), ["patient_id", "line_date"], "left")
+
+
+def lines_outside_stays(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines of days that no stay holds."""
+    outside = days.where("admission_id is null").select("patient_id", "line_date").hint("merge")
+    return lines.join(outside, ["patient_id", "line_date"], "left_semi").select("kind", "line_id", "patient_id", "line_date", "amount")
 
 
 def cost_statement(silver: DataFrame, days: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def cost_statement(silver: DataFrame, days: DataFrame) -> DataFrame:
         F.sum("bills").alias("bills"), money_sum("amount_billed").alias("amount_billed"),
         F.sum("procedures").alias("procedures"), money_sum("procedure_cost").alias("procedure_cost"))
     none = F.lit(0).cast("long")
-    return silver.join(costs, "admission_id", "left").select(
+    return silver.join(costs.hint("merge"), "admission_id", "left").select(
         "admission_id", "patient_id", "total_charges", F.coalesce("bills", none).alias("bills"), "amount_billed",
         F.coalesce("procedures", none).alias("procedures"), "procedure_cost")
 
@@ -102,6 +111,5 @@ def admission_cost_statement_job(spark: SparkSession, data_dir: str, as_of: str
     lines = cost_lines(clean_billing(read_raw(spark, data_dir, "billing"), as_of),
                        clean_procedures(read_raw(spark, data_dir, "procedures"), as_of))
     days = spark.table(lake.replace(days_with_admission(lines, silver), "silver", "patient_cost_days"))
-    outside = lines.join(days.where("admission_id is null").select("patient_id", "line_date"), ["patient_id", "line_date"], "left_semi")
-    lake.replace(outside.select("kind", "line_id", "patient_id", "line_date", "amount"), "gold", "lines_outside_stays")
+    lake.replace(lines_outside_stays(lines, days), "gold", "lines_outside_stays")
     return spark.table(lake.replace(cost_statement(silver, days), "gold", "admission_cost_statement"))
