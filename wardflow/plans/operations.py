@@ -6,7 +6,7 @@ Department text is grouped exactly as stored (case and spaces matter; NULL is it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import approx_distinct, money_sum, month_start
@@ -52,26 +52,35 @@ def department_occupancy_daily(silver: DataFrame, as_of: str, start: str = CENSU
     """In-house census per department and day from ``start`` through ``as_of``.
 
     An admission is in house on day d when admitted on or before d and discharged after d (or not
-    yet discharged). Each stay is expanded into its in-house days within the report range, which
-    spreads evenly over tasks; distinct patients need the per-day rows anyway.
+    yet discharged). Nothing is kept per stay and day: a stay adds one on its first day and takes it
+    away on the day after its last, and running sums over the days of a department give the census.
+    A patient counts once, so each stay adds only the days that the patient's earlier ones leave open.
     """
-    first = F.greatest(F.col("admission_date"), F.lit(start).cast("date"))
-    last = F.least(F.coalesce(F.date_sub(F.col("discharge_date"), 1), F.lit(as_of).cast("date")),
-                   F.lit(as_of).cast("date"))
-    days = (silver.select("department", "patient_id", first.alias("__first"), last.alias("__last"))
-            .filter(F.col("__first") <= F.col("__last"))
-            .select("department", "patient_id",
-                    F.explode(F.sequence("__first", "__last")).alias("census_date")))
-    census = (days.groupBy("department", "census_date")
-              .agg(F.count(F.lit(1)).alias("census"), F.count_distinct("patient_id").alias("patients")))
-    admitted = (silver.filter((F.col("admission_date") >= F.lit(start).cast("date"))
-                              & (F.col("admission_date") <= F.lit(as_of).cast("date")))
-                .groupBy(F.col("department").alias("__dept"), F.col("admission_date").alias("__day"))
-                .agg(F.count(F.lit(1)).alias("admitted")))
-    cond = census["department"].eqNullSafe(admitted["__dept"]) & (census["census_date"] == admitted["__day"])
-    return (census.join(admitted, cond, "left")
+    begin, end = F.lit(start).cast("date"), F.date_add(F.lit(as_of).cast("date"), 1)
+    first = F.greatest("admission_date", begin)
+    until = F.greatest(first, F.least(F.coalesce("discharge_date", end), end))
+    # Equal stays are folded, so even the placeholder patient has few spans. Those without a night are empty.
+    spans = (silver.where(F.col("admission_date") < end)
+             .groupBy("department", "patient_id", first.alias("first"), until.alias("until"))
+             .agg(F.count(F.lit(1)).alias("stays"), F.count_if(F.col("admission_date") >= begin).alias("admitted")))
+    before = Window.partitionBy("department", "patient_id").orderBy("first", "until").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("open_from", F.greatest("first", F.max("until").over(before)))
+    none, patient = F.lit(0).cast("long"), F.when(F.col("until") > F.col("open_from"), 1).otherwise(0).cast("long")
+
+    def change(day: str, stays: Column, patients: Column, admitted: Column) -> Column:
+        return F.struct(F.col(day).alias("day"), stays.alias("stays"), patients.alias("patients"), admitted.alias("admitted"))
+
+    changes = spans.select("department", F.inline(F.array(
+        change("first", F.col("stays"), none, F.col("admitted")), change("open_from", none, patient, none),
+        change("until", -F.col("stays"), -patient, none))))
+    # From here on there is at most one row per department and day.
+    daily = changes.groupBy("department", "day").agg(*[F.sum(c).alias(c) for c in ("stays", "patients", "admitted")])
+    by_day = Window.partitionBy("department").orderBy("day")
+    levels = daily.select("department", "day", F.sum("stays").over(by_day).alias("census"), F.sum("patients").over(by_day).alias("patients"),
+                          "admitted", F.lead("day").over(by_day).alias("next")).where("census > 0")
+    return (levels.withColumn("census_date", F.explode(F.sequence("day", F.date_sub("next", 1))))
             .select("department", "census_date", "census", "patients",
-                    F.coalesce("admitted", F.lit(0)).cast("long").alias("admitted")))
+                    F.when(F.col("census_date") == F.col("day"), F.col("admitted")).otherwise(none).alias("admitted")))
 
 
 def department_revenue_yoy(silver: DataFrame) -> DataFrame:
